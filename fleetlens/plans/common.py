@@ -40,6 +40,20 @@ def top_k(groups: DataFrame, order: list[Column], k: int) -> DataFrame:
     return head.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
+def with_total(head: DataFrame, total: DataFrame, name: str) -> DataFrame:
+    """Attach the single value ``name`` of the one-row ``total`` to every row
+    of ``head`` (a handful of report rows).
+
+    The total row is appended and spread with a window over those few rows,
+    so no join or cross product is needed.
+    """
+    marked = head.withColumn("_total_row", F.lit(False)).unionByName(
+        total.select(name).withColumn("_total_row", F.lit(True)), allowMissingColumns=True
+    )
+    spread = F.max(F.when(F.col("_total_row"), F.col(name))).over(Window.partitionBy())
+    return marked.withColumn(name, spread).filter(~F.col("_total_row")).drop("_total_row")
+
+
 def coverage_band(avg: Column, upper_at_ninety: bool) -> Column:
     """'low' below 0.5, 'medium' below 0.9, 'high' below 1, 'full' at 1.
 

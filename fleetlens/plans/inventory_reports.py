@@ -28,7 +28,7 @@ from fleetlens.operators.membership import cluster_instance_map as build_cluster
 from fleetlens.operators.membership import cluster_membership as build_cluster_membership
 from fleetlens.operators.tags import tags_view as build_tags_view
 from fleetlens.operators.tags import with_tag
-from fleetlens.plans.common import instance_count, pct, resolve, top_k
+from fleetlens.plans.common import instance_count, pct, resolve, top_k, with_total
 from fleetlens.sources.tables import FleetTables
 
 DAY_ROW_COLUMNS = [
@@ -169,8 +169,8 @@ def fleet_distribution(
         F.count(F.lit(1)).alias("row_count"), instance_count().alias("instances")
     )
     total = rows.agg(instance_count().alias("all_instances"))
-    ranked = top_k(groups, [F.col("row_count").desc(), F.col("group_value").asc_nulls_last()], 5)
-    return ranked.crossJoin(F.broadcast(total)).select(
+    ranked = with_total(top_k(groups, [F.col("row_count").desc(), F.col("group_value").asc_nulls_last()], 5), total, "all_instances")
+    return ranked.select(
         "rank", "group_value", "row_count", "instances", pct(F.col("instances"), F.col("all_instances")).alias("share_pct")
     )
 
