@@ -92,38 +92,40 @@ def money(col: Column) -> Column:
 
 # ---------------------------------------------------------------- resource usage
 
-RESOURCE_USAGE_DIMENSIONS = [
-    ("usage_date", F.date_trunc("day", F.col("line_item_usage_start_date"))),
-    ("payer_account_id", F.col("bill_payer_account_id")),
-    ("tags_json", F.lit("{}")),
-    ("linked_account_id", F.col("line_item_usage_account_id")),
-    ("billing_entity", F.col("bill_billing_entity")),
-    ("product_name", F.col("product")["product_name"]),
-    ("resource_id", F.col("line_item_resource_id")),
-    ("product_code", F.col("line_item_product_code")),
-    ("operation", F.col("line_item_operation")),
-    ("charge_type", F.col("line_item_line_item_type")),
-    ("usage_type", F.col("line_item_usage_type")),
-    ("pricing_unit", F.col("pricing_unit")),
-    ("region", F.col("product")["region"]),
-    ("item_description", F.col("line_item_line_item_description")),
-    ("legal_entity", F.col("line_item_legal_entity")),
-    ("pricing_term", F.col("pricing_term")),
-    ("database_engine", F.col("product")["database_engine"]),
-    ("product_deployment_option", F.col("product")["deployment_option"]),
-    ("product_from_location", F.col("product_from_location")),
-    ("product_group", F.col("product")["group"]),
-    ("instance_type", F.col("product_instance_type")),
-    ("instance_type_family", F.col("product")["instance_type_family"]),
-    ("platform", F.col("product")["operating_system"]),
-    ("product_family", F.col("product_product_family")),
-    ("service", F.col("product_servicecode")),
-    ("product_storage", F.col("product")["storage"]),
-    ("product_to_location", F.col("product_to_location")),
-    ("product_volume_api_name", F.col("product")["volume_api_name"]),
-    ("reservation_a_r_n", F.col("reservation_reservation_a_r_n")),
-    ("savings_plan_a_r_n", F.col("savings_plan_savings_plan_a_r_n")),
-]
+def resource_usage_dimensions() -> list[tuple[str, Column]]:
+    """The 30 grouping columns of the resource usage view."""
+    return [
+        ("usage_date", F.date_trunc("day", F.col("line_item_usage_start_date"))),
+        ("payer_account_id", F.col("bill_payer_account_id")),
+        ("tags_json", F.lit("{}")),
+        ("linked_account_id", F.col("line_item_usage_account_id")),
+        ("billing_entity", F.col("bill_billing_entity")),
+        ("product_name", F.col("product")["product_name"]),
+        ("resource_id", F.col("line_item_resource_id")),
+        ("product_code", F.col("line_item_product_code")),
+        ("operation", F.col("line_item_operation")),
+        ("charge_type", F.col("line_item_line_item_type")),
+        ("usage_type", F.col("line_item_usage_type")),
+        ("pricing_unit", F.col("pricing_unit")),
+        ("region", F.col("product")["region"]),
+        ("item_description", F.col("line_item_line_item_description")),
+        ("legal_entity", F.col("line_item_legal_entity")),
+        ("pricing_term", F.col("pricing_term")),
+        ("database_engine", F.col("product")["database_engine"]),
+        ("product_deployment_option", F.col("product")["deployment_option"]),
+        ("product_from_location", F.col("product_from_location")),
+        ("product_group", F.col("product")["group"]),
+        ("instance_type", F.col("product_instance_type")),
+        ("instance_type_family", F.col("product")["instance_type_family"]),
+        ("platform", F.col("product")["operating_system"]),
+        ("product_family", F.col("product_product_family")),
+        ("service", F.col("product_servicecode")),
+        ("product_storage", F.col("product")["storage"]),
+        ("product_to_location", F.col("product_to_location")),
+        ("product_volume_api_name", F.col("product")["volume_api_name"]),
+        ("reservation_a_r_n", F.col("reservation_reservation_a_r_n")),
+        ("savings_plan_a_r_n", F.col("savings_plan_savings_plan_a_r_n")),
+    ]
 
 
 def resource_usage(billing: DataFrame, as_of: date | str) -> DataFrame:
@@ -134,7 +136,7 @@ def resource_usage(billing: DataFrame, as_of: date | str) -> DataFrame:
         & (F.col("line_item_resource_id") != "")
         & C.not_container_task()
     )
-    dims = [expr.alias(name) for name, expr in RESOURCE_USAGE_DIMENSIONS]
+    dims = [expr.alias(name) for name, expr in resource_usage_dimensions()]
     return lines.groupBy(*dims).agg(
         money(F.sum("savings_plan_savings_plan_effective_cost")).alias("savings_plan_effective_cost"),
         money(F.sum("reservation_effective_cost")).alias("reservation_effective_cost"),

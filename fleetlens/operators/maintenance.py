@@ -44,31 +44,33 @@ def pending_flag() -> F.Column:
     return F.when(F.col("action").isNotNull() & dated, F.lit(1)).otherwise(F.lit(0))
 
 
-MAINTENANCE_VIEW_COLUMNS = [
-    "dbinstanceidentifier",
-    "engine",
-    "dbinstancestatus",
-    "multiaz",
-    "engineversion",
-    "autominorversionupgrade",
-    "accountid",
-    "accountname",
-    "collection_date",
-    "region",
-    "current_major_version",
-    "latest_major_version",
-    F.col("engineversion").alias("current_minor_version"),
-    "latest_minor_version",
-    "dbclusteridentifier",
-    F.col("catalog_status").alias("engine_version_status"),
-    "action",
-    "description",
-    "currentapplydate",
-    "autoappliedafterdate",
-    "forcedapplydate",
-    "optinstatus",
-    "payer_id",
-    "year",
-    "month",
-    "day",
-]
+def maintenance_view_columns() -> list:
+    """Output columns of the maintenance view, in order."""
+    return [
+        "dbinstanceidentifier",
+        "engine",
+        "dbinstancestatus",
+        "multiaz",
+        "engineversion",
+        "autominorversionupgrade",
+        "accountid",
+        "accountname",
+        "collection_date",
+        "region",
+        "current_major_version",
+        "latest_major_version",
+        F.col("engineversion").alias("current_minor_version"),
+        "latest_minor_version",
+        "dbclusteridentifier",
+        F.col("catalog_status").alias("engine_version_status"),
+        "action",
+        "description",
+        "currentapplydate",
+        "autoappliedafterdate",
+        "forcedapplydate",
+        "optinstatus",
+        "payer_id",
+        "year",
+        "month",
+        "day",
+    ]

@@ -23,7 +23,7 @@ from fleetlens.operators.inventory import (
     inventory_day_rows as day_rows,
     inventory_view as build_inventory_view,
 )
-from fleetlens.operators.maintenance import MAINTENANCE_VIEW_COLUMNS, pending_flag, with_maintenance
+from fleetlens.operators.maintenance import maintenance_view_columns, pending_flag, with_maintenance
 from fleetlens.operators.membership import cluster_instance_map as build_cluster_instance_map
 from fleetlens.operators.membership import cluster_membership as build_cluster_membership
 from fleetlens.operators.tags import tags_view as build_tags_view
@@ -110,7 +110,7 @@ def maintenance_view(spark: SparkSession, root: str) -> DataFrame:
     """Each instance collection with its same-day pending actions."""
     t = FleetTables(spark, root)
     rows = enrich_instances(t.instances, t.clusters, t.organization, t.engine_versions)
-    return with_maintenance(rows, t.maintenance_actions).select(*MAINTENANCE_VIEW_COLUMNS)
+    return with_maintenance(rows, t.maintenance_actions).select(*maintenance_view_columns())
 
 
 def tags_view(spark: SparkSession, root: str) -> DataFrame:
