@@ -198,12 +198,22 @@ def summary_dimensions(as_of: date | str) -> list[Column]:
     ]
 
 
-def summary_measures(exact_resource_count: bool = False) -> list[Column]:
-    resources = (
-        F.count_distinct("line_item_resource_id")
-        if exact_resource_count
-        else F.approx_count_distinct("line_item_resource_id", 0.01)
-    )
+#: Relative standard deviation of approximate resource counts.  2% keeps
+#: nearly every estimate within 5% of the exact count; small counts are
+#: essentially exact.
+RESOURCE_COUNT_RSD = 0.02
+
+
+def resource_count(exact: bool) -> Column:
+    """Distinct billed resources of a group; approximate (HyperLogLog++)
+    unless ``exact``."""
+    if exact:
+        return F.count_distinct("line_item_resource_id")
+    return F.approx_count_distinct("line_item_resource_id", RESOURCE_COUNT_RSD)
+
+
+def summary_measures(exact_resource_count: bool = True) -> list[Column]:
+    resources = resource_count(exact_resource_count)
     return [
         resources.alias("resource_id_count"),
         money(F.sum(C.running_usage_amount())).alias("usage_quantity"),
@@ -215,10 +225,15 @@ def summary_measures(exact_resource_count: bool = False) -> list[Column]:
     ]
 
 
-def billing_summary(billing: DataFrame, as_of: date | str, exact_resource_count: bool = False) -> DataFrame:
+def billing_summary(billing: DataFrame, as_of: date | str, exact_resource_count: bool = True) -> DataFrame:
     """All-product summary of the current and seven previous billing months at
     adaptive grain, with charge category, purchase option and amortized
-    measures (35 dimensions, 7 measures)."""
+    measures (35 dimensions, 7 measures).
+
+    Groups are fine-grained (a usage day per resource line), so the resource
+    count is exact by default: Spark counts distinct values with one extra
+    aggregation level, which here is cheaper than a sketch buffer per group.
+    """
     return recent_periods(billing, as_of).groupBy(*summary_dimensions(as_of)).agg(
         *summary_measures(exact_resource_count)
     )

@@ -112,17 +112,15 @@ def approx_resource_counts(
     spark: SparkSession, root: str, as_of: date | str | None = None, exact: bool = False
 ) -> DataFrame:
     """Approximate distinct billed resources per period, account, product and
-    usage type (HyperLogLog++ with 1% relative standard deviation)."""
+    usage type (HyperLogLog++, see :data:`~fleetlens.operators.costs.RESOURCE_COUNT_RSD`).
+
+    The sketch is merged map-side, so a hot account costs one small buffer per
+    task instead of shipping its distinct ids."""
     t = FleetTables(spark, root)
     a, _ = resolve(as_of)
-    counter = (
-        F.count_distinct("line_item_resource_id")
-        if exact
-        else F.approx_count_distinct("line_item_resource_id", 0.01)
-    )
     return O.recent_periods(t.billing_items, a).groupBy(
         "billing_period", "line_item_usage_account_id", "line_item_product_code", "line_item_usage_type"
-    ).agg(counter.alias("resource_id_count"))
+    ).agg(O.resource_count(exact).alias("resource_id_count"))
 
 
 # ------------------------------------------------------------------ spend sheet

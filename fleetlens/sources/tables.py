@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.session import ensure_utc
+from fleetlens.sources.schemas import TABLE_SCHEMAS
 
 INSTANCES = "db_instances"
 CLUSTERS = "db_clusters"
@@ -51,12 +52,18 @@ class FleetTables:
 
     spark: SparkSession
     root: str
+    declared: bool = True
 
     def __post_init__(self) -> None:
         ensure_utc(self.spark)
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(table_path(self.root, name))
+        """Read one table; with ``declared`` the schema comes from
+        :data:`TABLE_SCHEMAS` instead of the file footers."""
+        reader = self.spark.read
+        if self.declared and name in TABLE_SCHEMAS:
+            reader = reader.schema(TABLE_SCHEMAS[name])
+        return reader.parquet(table_path(self.root, name))
 
     @property
     def instances(self) -> DataFrame:
