@@ -9,7 +9,7 @@ import os
 
 import pytest
 
-from conftest import data_root
+from compare import data_root
 from fleetlens.plans import backup_reports, cost_reports, inventory_reports, io_reports
 
 

@@ -8,7 +8,7 @@ import os
 
 import pytest
 
-from conftest import assert_same, data_root, duck_for
+from compare import assert_same, data_root, duck_for
 
 #: SQL module -> job modules searched for the job of each ``<NAME>_SQL``.
 PAIRS = {
