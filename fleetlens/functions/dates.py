@@ -86,6 +86,15 @@ def days_between(col: str | Column, first: date | str, last: date | str) -> Colu
     return (c >= F.lit(lo)) & (c < F.lit(_successor(hi))) & exact
 
 
+def partition_days_between(first: date | str, last: date | str) -> Column:
+    """Rows whose text partition folders ``year``/``month``/``day`` lie in
+    [first, last].  It refers to partition columns only, so Spark prunes the
+    folders before listing files.  Use it only where the folders are the
+    collection day of their rows."""
+    folder_day = F.concat_ws("-", F.col("year"), F.col("month"), F.col("day"))
+    return folder_day.between(F.lit(to_date_value(first).isoformat()), F.lit(to_date_value(last).isoformat()))
+
+
 def on_day(col: str | Column, day: date | str) -> Column:
     """Rows collected on one calendar day."""
     return days_between(col, day, day)

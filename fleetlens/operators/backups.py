@@ -12,7 +12,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.functions.dates import day_text, days_between, parse_instant
+from fleetlens.functions.dates import day_text, parse_instant
 from fleetlens.operators.catalog import catalog_entries
 from fleetlens.operators.inventory import PARTITION_COLUMNS, instances_in_window, with_account_name
 from fleetlens.operators.membership import cluster_membership, with_cluster
@@ -89,8 +89,8 @@ def _cluster_snapshot_fields(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def _window(df: DataFrame, first: date | None, last: date | None) -> DataFrame:
-    return df if first is None else df.filter(days_between("collection_date", first, last or first))
+def _window(df: DataFrame, first: date | None, last: date | None, partition_days: bool = False) -> DataFrame:
+    return instances_in_window(df, first, last, partition_days)
 
 
 def latest_instance_snapshot(snapshots: DataFrame, first: date | None = None, last: date | None = None) -> DataFrame:
@@ -136,13 +136,14 @@ def latest_snapshots(
     cluster_snapshots: DataFrame,
     first: date | None = None,
     last: date | None = None,
+    partition_days: bool = False,
 ) -> DataFrame:
     """Newest snapshot per (accountid, kind, owner, day) for both kinds."""
     inst = _newest_per_group(
-        _instance_snapshot_fields(_window(instance_snapshots, first, last)), ["accountid", "owner", "cday"]
+        _instance_snapshot_fields(_window(instance_snapshots, first, last, partition_days)), ["accountid", "owner", "cday"]
     ).withColumn("kind", F.lit("instance"))
     clus = _newest_per_group(
-        _cluster_snapshot_fields(_window(cluster_snapshots, first, last)), ["accountid", "owner", "cday"]
+        _cluster_snapshot_fields(_window(cluster_snapshots, first, last, partition_days)), ["accountid", "owner", "cday"]
     ).withColumn("kind", F.lit("cluster"))
     return inst.unionByName(clus)
 
@@ -153,6 +154,7 @@ def with_backup(
     cluster_snapshots: DataFrame,
     first: date | None = None,
     last: date | None = None,
+    partition_days: bool = False,
 ) -> DataFrame:
     """Attach the chosen snapshot and the ``fresh`` flag to membership-joined
     instance rows.
@@ -168,7 +170,7 @@ def with_backup(
             "owner": F.coalesce(F.col("dbclusteridentifier"), F.col("dbinstanceidentifier")),
         }
     )
-    snaps = latest_snapshots(instance_snapshots, cluster_snapshots, first, last)
+    snaps = latest_snapshots(instance_snapshots, cluster_snapshots, first, last, partition_days)
     joined = keyed.join(snaps, ["accountid", "kind", "owner", "cday"], "left")
     age = F.datediff(F.col("cday").try_cast("date"), F.substring("snapshotcreatetime", 1, 10).try_cast("date"))
     fresh = F.when(F.col("snapshot_id").isNotNull() & F.coalesce(age <= 1, F.lit(False)), F.lit(1)).otherwise(F.lit(0))
@@ -207,6 +209,7 @@ def backup_rows(
     engine_versions: DataFrame,
     first: date | None = None,
     last: date | None = None,
+    partition_days: bool = False,
 ) -> DataFrame:
     """Backup rows: freshness rows copied per organization match and per
     distinct catalog match, with ``collection_day`` as a date.
@@ -215,8 +218,8 @@ def backup_rows(
     snapshot fields, ``accountname``, ``current_major_version`` and
     ``catalog_status``.
     """
-    rows = with_cluster(instances_in_window(instances, first, last), cluster_membership(clusters))
-    rows = with_backup(rows, instance_snapshots, cluster_snapshots, first, last)
+    rows = with_cluster(instances_in_window(instances, first, last, partition_days), cluster_membership(clusters))
+    rows = with_backup(rows, instance_snapshots, cluster_snapshots, first, last, partition_days)
     rows = with_account_name(rows, organization)
     rows = rows.join(F.broadcast(catalog_entries(engine_versions)), ["engine", "engineversion"], "left")
     return rows.withColumn("collection_day", F.col("cday").try_cast("date"))

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.functions.dates import days_between
+from fleetlens.functions.dates import days_between, partition_days_between
 from fleetlens.functions.posture import support_status
 from fleetlens.operators.catalog import version_lookups
 from fleetlens.operators.membership import cluster_membership, with_cluster
@@ -50,12 +50,19 @@ INSTANCE_ATTRIBUTES = [
 PARTITION_COLUMNS = ["payer_id", "year", "month", "day"]
 
 
-def instances_in_window(instances: DataFrame, first: date | None, last: date | None) -> DataFrame:
-    """Instance rows whose collection day lies in [first, last]; all rows when
-    no window is given."""
+def instances_in_window(
+    instances: DataFrame, first: date | None, last: date | None, partition_days: bool = False
+) -> DataFrame:
+    """Rows whose collection day lies in [first, last]; all rows when no
+    window is given.  With ``partition_days`` the same window is also applied
+    to the year/month/day partition folders, so unrelated days are never
+    listed or opened."""
     if first is None:
         return instances
-    return instances.filter(days_between("collection_date", first, last or first))
+    rows = instances.filter(days_between("collection_date", first, last or first))
+    if partition_days:
+        rows = rows.filter(partition_days_between(first, last or first))
+    return rows
 
 
 def with_account_name(df: DataFrame, organization: DataFrame, key: str = "accountid") -> DataFrame:

@@ -29,6 +29,7 @@ def _backup_rows(t: FleetTables, first: date | None = None, last: date | None =
         t.engine_versions,
         first,
         last,
+        t.day_partitions,
     )
 
 

@@ -50,7 +50,7 @@ DAY_ROW_COLUMNS = [
 
 def _rows(t: FleetTables, first: date, last: date | None = None, lifecycles: bool = False, as_of: date | None = None) -> DataFrame:
     rows = enrich_instances(
-        instances_in_window(t.instances, first, last or first),
+        instances_in_window(t.instances, first, last or first, t.day_partitions),
         t.clusters,
         t.organization,
         t.engine_versions,
@@ -363,7 +363,7 @@ def pending_maintenance(spark: SparkSession, root: str, day: date | str = "2024-
     """Pending actions per instance on one day and how many carry a date."""
     t = FleetTables(spark, root)
     _, d = resolve(None, day)
-    actions = instances_in_window(t.maintenance_actions, d, d)
+    actions = instances_in_window(t.maintenance_actions, d, d, t.day_partitions)
     rows = with_maintenance(_rows(t, d), actions)
     keys = [
         "accountid",
@@ -498,7 +498,9 @@ def tag_filtered_instances(
     """Instances collected on one day that carried ``tag`` at any time."""
     t = FleetTables(spark, root)
     _, d = resolve(as_of, day)
-    rows = instances_in_window(t.instances, d, d).select("accountid", "region", "dbinstanceidentifier", "dbinstancearn")
+    rows = instances_in_window(t.instances, d, d, t.day_partitions).select(
+        "accountid", "region", "dbinstanceidentifier", "dbinstancearn"
+    )
     carriers = with_tag(rows, build_tags_view(t.instances), tag)
     return carriers.select("accountid", "region", "dbinstanceidentifier", "dbinstancearn").distinct()
 

@@ -53,6 +53,9 @@ class FleetTables:
     spark: SparkSession
     root: str
     declared: bool = True
+    #: Inventory tables are stored in year/month/day folders of the collection
+    #: day of their rows; day windows then prune folders as well.
+    day_partitions: bool = False
 
     def __post_init__(self) -> None:
         ensure_utc(self.spark)
