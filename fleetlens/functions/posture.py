@@ -105,3 +105,21 @@ def processor_type(instance_class: str | Column = "dbinstanceclass") -> Column:
         .when(_is_true(c.contains("g.") | c.contains("gd.")), F.lit("Graviton"))
         .otherwise(F.lit("x86 (Intel/AMD)"))
     )
+
+
+#: Console address of one database, by account, region and instance name.
+CONSOLE_LINK = (
+    "https://{account}.signin.aws.amazon.com/console/rds?region={region}"
+    "#database:id={instance};is-cluster=false;tab={tab}"
+)
+
+
+def console_link(tab: str = "configuration") -> Column:
+    """Per-row link to the database's console page (NULL when a part is NULL)."""
+    account, region, instance = F.col("accountid"), F.col("region"), F.col("dbinstanceidentifier")
+    head, rest = CONSOLE_LINK.split("{account}", 1)
+    middle, rest = rest.split("{region}", 1)
+    before_id, rest = rest.split("{instance}", 1)
+    return F.concat(
+        F.lit(head), account, F.lit(middle), region, F.lit(before_id), instance, F.lit(rest.replace("{tab}", tab))
+    )

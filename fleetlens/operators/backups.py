@@ -105,7 +105,7 @@ def latest_instance_snapshot(snapshots: DataFrame, first: date | None = None, la
     return newest.select(
         "accountid",
         F.col("owner").alias("dbinstanceidentifier"),
-        F.col("cday").cast("date").alias("collection_day"),
+        F.col("cday").try_cast("date").alias("collection_day"),
         F.col("snapshot_id").alias("dbsnapshotidentifier"),
         F.col("snapshot_arn").alias("dbsnapshotarn"),
         "snapshotcreatetime",
@@ -122,7 +122,7 @@ def latest_cluster_snapshot(snapshots: DataFrame, first: date | None = None, las
     return newest.select(
         "accountid",
         F.col("owner").alias("dbclusteridentifier"),
-        F.col("cday").cast("date").alias("collection_day"),
+        F.col("cday").try_cast("date").alias("collection_day"),
         F.col("snapshot_id").alias("dbclustersnapshotidentifier"),
         F.col("snapshot_arn").alias("dbclustersnapshotarn"),
         "snapshotcreatetime",

@@ -13,7 +13,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetlens.functions.dates import shift_days
+from fleetlens.functions.dates import months_before, shift_days
 from fleetlens.operators import backups as B
 from fleetlens.plans.common import coverage_band, instance_count, resolve, top_k, with_total
 from fleetlens.sources.tables import FleetTables
@@ -260,3 +260,35 @@ def backup_movers(spark: SparkSession, root: str, as_of: date | str | None = Non
         F.col("cur").alias("cur_coverage"),
         "change",
     )
+
+
+def backup_month_to_date(spark: SparkSession, root: str, day: date | str | None = None, as_of: date | str | None = None) -> DataFrame:
+    """Backup coverage per account name from the first of ``day``'s month to
+    ``day``, against the same days of the previous month.
+
+    Both periods come from one scan and one aggregation with conditional
+    averages; accounts without rows in either period are kept with NULL.
+    """
+    t = FleetTables(spark, root)
+    _, d = resolve(as_of, day)
+    cur_start = d.replace(day=1)
+    prev_start = months_before(cur_start, 1)
+    prev_end = months_before(d, 1)
+    rows = _backup_rows(t, prev_start, d)
+    fresh = F.col("fresh").cast("double")
+    day_col = F.col("collection_day")
+    in_cur = day_col.between(F.lit(cur_start), F.lit(d))
+    in_prev = day_col.between(F.lit(prev_start), F.lit(prev_end))
+    per_account = rows.filter(in_cur | in_prev).groupBy("accountname").agg(
+        F.avg(F.when(in_prev, fresh)).alias("prev_coverage"),
+        F.avg(F.when(in_cur, fresh)).alias("cur_coverage"),
+    )
+    change = F.try_divide(F.col("cur_coverage") - F.col("prev_coverage"), F.abs(F.col("prev_coverage")))
+    return per_account.select(
+        F.lit(cur_start).alias("period_start"),
+        F.lit(d).alias("period_end"),
+        "accountname",
+        "prev_coverage",
+        "cur_coverage",
+        F.when(F.col("prev_coverage") != 0, change).alias("change"),
+    )

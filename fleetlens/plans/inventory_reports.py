@@ -522,3 +522,74 @@ def filter_values(spark: SparkSession, root: str) -> DataFrame:
     names = t.organization.join(accounts, "id", "left_semi").select(F.lit("accountname").alias("field"), F.col("name").alias("value"))
     tags = build_tags_view(inst).select(F.lit("tag").alias("field"), F.col("tag_info").alias("value"))
     return stacked.unionByName(names).unionByName(tags).filter(F.col("value").isNotNull()).distinct()
+
+
+# ------------------------------------------------------------------ per-instance tables
+
+
+def instance_details(spark: SparkSession, root: str, day: date | str | None = None, as_of: date | str | None = None) -> DataFrame:
+    """One day's instance list with cluster and account name, by instance class."""
+    t = FleetTables(spark, root)
+    _, d = resolve(as_of, day)
+    return (
+        _rows(t, d)
+        .select(
+            "accountid",
+            "accountname",
+            "dbclusteridentifier",
+            "dbinstanceidentifier",
+            "engine",
+            "engineversion",
+            "dbinstanceclass",
+            "region",
+            "collection_date",
+        )
+        .distinct()
+        .orderBy("dbinstanceclass")
+    )
+
+
+def encryption_status_detail(spark: SparkSession, root: str, day: date | str | None = None, as_of: date | str | None = None) -> DataFrame:
+    """Per instance on one day: storage encryption label and console link."""
+    t = FleetTables(spark, root)
+    _, d = resolve(as_of, day)
+    return (
+        _rows(t, d)
+        .select(
+            "accountid",
+            "dbinstanceidentifier",
+            "dbclusteridentifier",
+            "engine",
+            "dbinstanceclass",
+            "region",
+            P.encryption_status().alias("encryption_status"),
+            P.console_link().alias("console_link"),
+            "collection_date",
+        )
+        .distinct()
+        .orderBy("accountid", "dbinstanceidentifier")
+    )
+
+
+def auto_backup_detail(spark: SparkSession, root: str, day: date | str | None = None, as_of: date | str | None = None) -> DataFrame:
+    """Per instance on one day: automated-backup status, retention days and
+    console link (backup tab)."""
+    t = FleetTables(spark, root)
+    _, d = resolve(as_of, day)
+    return (
+        _rows(t, d)
+        .select(
+            "accountid",
+            "accountname",
+            "dbinstanceidentifier",
+            "dbclusteridentifier",
+            "engine",
+            "dbinstanceclass",
+            "region",
+            P.backup_status().alias("backup_status"),
+            "backupretentionperiod",
+            P.console_link("maintenance-and-backups").alias("console_link"),
+        )
+        .distinct()
+        .orderBy("accountid", "dbinstanceidentifier")
+    )
