@@ -109,13 +109,17 @@ def adaptive_grain_spend(spark: SparkSession, root: str, as_of: date | str | Non
 
 
 def approx_resource_counts(
-    spark: SparkSession, root: str, as_of: date | str | None = None, exact: bool = False
+    spark: SparkSession, root: str, as_of: date | str | None = None, exact: bool = True
 ) -> DataFrame:
-    """Approximate distinct billed resources per period, account, product and
-    usage type (HyperLogLog++, see :data:`~fleetlens.operators.costs.RESOURCE_COUNT_RSD`).
-
-    The sketch is merged map-side, so a hot account costs one small buffer per
-    task instead of shipping its distinct ids."""
+    """Distinct billed resources per period, account, product and usage type.
+
+    Counts are exact by default: Spark aggregates distinct values in two
+    levels (first by group and resource id, spread over all partitions, then
+    per group), so even a hot account's group is never gathered in one task.
+    ``exact=False`` uses a HyperLogLog++ sketch instead, for very large
+    cardinalities where small relative errors are acceptable; hash collisions
+    make it unsuitable for small groups that must be within a few percent.
+    """
     t = FleetTables(spark, root)
     a, _ = resolve(as_of)
     return O.recent_periods(t.billing_items, a).groupBy(
