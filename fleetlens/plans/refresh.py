@@ -9,6 +9,7 @@ datasets by collection year and month, cost datasets by billing period.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -67,17 +68,34 @@ def register_views(views: dict[str, DataFrame]) -> None:
         df.createOrReplaceTempView(VIEW_NAMES[key])
 
 
-def publish(views: dict[str, DataFrame], out_root: str) -> dict[str, str]:
-    """Write the six datasets under ``out_root``; returns their paths."""
-    paths = {}
-    for name, partitions in DATASETS.items():
-        path = f"{out_root.rstrip('/')}/{name}"
-        df = views[name]
-        writer = (df.repartition(*partitions) if partitions else df).write.mode("overwrite")
-        if partitions:
-            writer = writer.partitionBy(*partitions)
-        writer.parquet(path)
-        paths[name] = path
+def write_dataset(df: DataFrame, path: str, partitions: list[str]) -> None:
+    """Overwrite one dataset; rows are clustered by their partition folders so
+    each folder gets few, large files."""
+    writer = (df.repartition(*partitions) if partitions else df).write.mode("overwrite")
+    if partitions:
+        writer = writer.partitionBy(*partitions)
+    writer.parquet(path)
+
+
+def publish(views: dict[str, DataFrame], out_root: str, parallel: bool = True) -> dict[str, str]:
+    """Write the six datasets under ``out_root``; returns their paths.
+
+    The datasets are independent Spark jobs.  With ``parallel`` they are
+    submitted together from separate driver threads, so small datasets do not
+    leave the cluster idle while a large one finishes; each write is still an
+    ordinary distributed job that fails or succeeds on its own.
+    """
+    paths = {name: f"{out_root.rstrip('/')}/{name}" for name in DATASETS}
+    if not parallel:
+        for name, partitions in DATASETS.items():
+            write_dataset(views[name], paths[name], partitions)
+        return paths
+    with ThreadPoolExecutor(max_workers=len(DATASETS)) as pool:
+        futures = [
+            pool.submit(write_dataset, views[name], paths[name], partitions) for name, partitions in DATASETS.items()
+        ]
+        for future in futures:
+            future.result()
     return paths
 
 
