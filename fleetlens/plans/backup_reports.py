@@ -16,10 +16,15 @@ from pyspark.sql import functions as F
 from fleetlens.functions.dates import months_before, shift_days
 from fleetlens.operators import backups as B
 from fleetlens.plans.common import coverage_band, instance_count, resolve, top_k, with_total
+from fleetlens.plans.inventory_reports import scoped
 from fleetlens.sources.tables import FleetTables
 
 
 def _backup_rows(t: FleetTables, first: date | None = None, last: date | None = None) -> DataFrame:
+    return scoped(t, _all_backup_rows(t, first, last))
+
+
+def _all_backup_rows(t: FleetTables, first: date | None, last: date | None) -> DataFrame:
     return B.backup_rows(
         t.instances,
         t.clusters,
@@ -41,20 +46,20 @@ def _avg_fresh() -> F.Column:
 
 
 def latest_instance_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    return B.latest_instance_snapshot(FleetTables(spark, root).instance_snapshots)
+    return B.latest_instance_snapshot(FleetTables.of(spark, root).instance_snapshots)
 
 
 def latest_cluster_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    return B.latest_cluster_snapshot(FleetTables(spark, root).cluster_snapshots)
+    return B.latest_cluster_snapshot(FleetTables.of(spark, root).cluster_snapshots)
 
 
 def instance_backup_freshness(spark: SparkSession, root: str) -> DataFrame:
-    t = FleetTables(spark, root)
+    t = FleetTables.of(spark, root)
     return B.instance_backup_freshness(t.instances, t.clusters, t.instance_snapshots, t.cluster_snapshots)
 
 
 def backup_view(spark: SparkSession, root: str) -> DataFrame:
-    t = FleetTables(spark, root)
+    t = FleetTables.of(spark, root)
     return B.backup_view(
         t.instances, t.clusters, t.instance_snapshots, t.cluster_snapshots, t.organization, t.engine_versions
     )
@@ -65,7 +70,7 @@ def backup_view(spark: SparkSession, root: str) -> DataFrame:
 
 def backup_kpis(spark: SparkSession, root: str, day: date | str | None = None, as_of: date | str | None = None) -> DataFrame:
     """Instances, backup disabled, without a fresh backup and average coverage."""
-    t = FleetTables(spark, root)
+    t = FleetTables.of(spark, root)
     _, d = resolve(as_of, day)
     rows = _backup_rows(t, d, d)
     return rows.agg(
@@ -79,7 +84,7 @@ def backup_kpis(spark: SparkSession, root: str, day: date | str | None = None, a
 def backup_coverage_by_account_region(
     spark: SparkSession, root: str, day: date | str | None = None, as_of: date | str | None = None
 ) -> DataFrame:
-    t = FleetTables(spark, root)
+    t = FleetTables.of(spark, root)
     _, d = resolve(as_of, day)
     return (
         _backup_rows(t, d, d)
@@ -90,7 +95,7 @@ def backup_coverage_by_account_region(
 
 
 def backup_coverage_by_engine(spark: SparkSession, root: str, day: date | str | None = None, as_of: date | str | None = None) -> DataFrame:
-    t = FleetTables(spark, root)
+    t = FleetTables.of(spark, root)
     _, d = resolve(as_of, day)
     return (
         _backup_rows(t, d, d)
@@ -115,7 +120,7 @@ def backup_leaders(spark: SparkSession, root: str, by: str = "engine", as_of: da
     """Fourteen-day coverage of the leading groups with the overall average
     and a coverage band."""
     column, k, (lo, hi), upper_at_ninety = LEADER_BOARDS[by]
-    t = FleetTables(spark, root)
+    t = FleetTables.of(spark, root)
     a, _ = resolve(as_of)
     rows = _backup_rows(t, shift_days(a, lo), shift_days(a, hi))
     groups = rows.groupBy(F.col(column).alias("group_value")).agg(_avg_fresh().alias("avg_coverage"))
@@ -132,7 +137,7 @@ def backup_leaders(spark: SparkSession, root: str, by: str = "engine", as_of: da
 
 def backup_trend(spark: SparkSession, root: str, as_of: date | str | None = None) -> DataFrame:
     """Daily average coverage over the last 30 days without the latest day."""
-    t = FleetTables(spark, root)
+    t = FleetTables.of(spark, root)
     a, _ = resolve(as_of)
     return (
         _backup_rows(t, shift_days(a, -29), shift_days(a, -1))
@@ -152,7 +157,7 @@ def backup_rollup(spark: SparkSession, root: str, as_of: date | str | None = Non
     One aggregation over three grouping sets; subtotals are recomputed from the
     base rows, not averaged from details.
     """
-    t = FleetTables(spark, root)
+    t = FleetTables.of(spark, root)
     a, _ = resolve(as_of)
     rows = _backup_rows(t, shift_days(a, -29), a)
     sets = [ROLLUP_LEVELS, ROLLUP_LEVELS[:3], []]
@@ -175,7 +180,7 @@ def backup_calendar(spark: SparkSession, root: str, as_of: date | str | None = N
     The pivot is a conditional average per day column over known days, so it
     is one partial aggregation; the total row is a second grouping set.
     """
-    t = FleetTables(spark, root)
+    t = FleetTables.of(spark, root)
     a, _ = resolve(as_of)
     first = shift_days(a, -(days - 1))
     rows = _backup_rows(t, first, a)
@@ -189,7 +194,7 @@ def backup_calendar(spark: SparkSession, root: str, as_of: date | str | None = N
 
 def backup_history(spark: SparkSession, root: str, as_of: date | str | None = None) -> DataFrame:
     """Thirty days of the chosen daily snapshot per instance, newest first."""
-    t = FleetTables(spark, root)
+    t = FleetTables.of(spark, root)
     a, _ = resolve(as_of)
     return (
         _backup_rows(t, shift_days(a, -29), a)
@@ -244,7 +249,7 @@ def movers(pairs: DataFrame, key: str, top: int, bottom: int) -> DataFrame:
 def backup_movers(spark: SparkSession, root: str, as_of: date | str | None = None) -> DataFrame:
     """Month-over-month coverage change per account name: five largest rises
     and three largest falls."""
-    t = FleetTables(spark, root)
+    t = FleetTables.of(spark, root)
     a, _ = resolve(as_of)
     rows = _backup_rows(t).filter(F.col("collection_day") <= F.lit(a))
     monthly = rows.groupBy("accountname", F.trunc("collection_day", "month").alias("month")).agg(
@@ -269,7 +274,7 @@ def backup_month_to_date(spark: SparkSession, root: str, day: date | str | None
     Both periods come from one scan and one aggregation with conditional
     averages; accounts without rows in either period are kept with NULL.
     """
-    t = FleetTables(spark, root)
+    t = FleetTables.of(spark, root)
     _, d = resolve(as_of, day)
     cur_start = d.replace(day=1)
     prev_start = months_before(cur_start, 1)

@@ -18,4 +18,4 @@ def maintenance_collection(spark: SparkSession, root: str, out_path: str | None
     (default: a new folder under the session's checkpoint folder).  Returns
     the stored rows."""
     target = out_path or f"{scratch_root(spark)}/maintenance-actions-{uuid.uuid4().hex}"
-    return collect_maintenance(FleetTables(spark, root).maintenance_responses, target)
+    return collect_maintenance(FleetTables.of(spark, root).maintenance_responses, target)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from fleetlens.functions import costs as C
 from fleetlens.functions.dates import add_months, month_start, shift_days
 from fleetlens.operators import costs as O
+from fleetlens.operators.filters import BILLING_COLUMNS, COST_COLUMNS, filter_scope
 from fleetlens.plans.backup_reports import month_pairs, movers
 from fleetlens.plans.common import resolve, top_k
 from fleetlens.sources.tables import FleetTables
@@ -25,7 +26,12 @@ money = O.money
 
 
 def _cost_lines(t: FleetTables, as_of: date) -> DataFrame:
-    return O.cost_lines(t.billing_items, t.account_map, as_of)
+    return filter_scope(O.cost_lines(t.billing_items, t.account_map, as_of), t.scope, COST_COLUMNS)
+
+
+def _recent_lines(t: FleetTables, as_of: date) -> DataFrame:
+    """All-product lines of the recent billing periods, within the scope."""
+    return filter_scope(O.recent_periods(t.billing_items, as_of), t.scope, BILLING_COLUMNS)
 
 
 # ------------------------------------------------------------------ views
@@ -34,9 +40,9 @@ def _cost_lines(t: FleetTables, as_of: date) -> DataFrame:
 def billing_ingest(spark: SparkSession, root: str, as_of: date | str | None = None) -> DataFrame:
     """Billing lines of the periods the cost views need, with the product
     engine read from the product map."""
-    t = FleetTables(spark, root)
+    t = FleetTables.of(spark, root)
     a, _ = resolve(as_of)
-    return O.recent_periods(t.billing_items, a).select(
+    return _recent_lines(t, a).select(
         "billing_period",
         "line_item_usage_account_id",
         "line_item_line_item_type",
@@ -48,25 +54,25 @@ def billing_ingest(spark: SparkSession, root: str, as_of: date | str | None = No
 
 
 def resource_usage_view(spark: SparkSession, root: str, as_of: date | str | None = None) -> DataFrame:
-    t = FleetTables(spark, root)
+    t = FleetTables.of(spark, root)
     a, _ = resolve(as_of)
     return O.resource_usage(t.billing_items, a)
 
 
 def billing_summary_view(spark: SparkSession, root: str, as_of: date | str | None = None) -> DataFrame:
-    t = FleetTables(spark, root)
+    t = FleetTables.of(spark, root)
     a, _ = resolve(as_of)
     return O.billing_summary(t.billing_items, a)
 
 
 def cost_summary_view(spark: SparkSession, root: str, as_of: date | str | None = None) -> DataFrame:
-    t = FleetTables(spark, root)
+    t = FleetTables.of(spark, root)
     a, _ = resolve(as_of)
     return O.cost_summary(t.billing_items, t.account_map, a)
 
 
 def usage_type_categories(spark: SparkSession, root: str) -> DataFrame:
-    return O.usage_type_categories(FleetTables(spark, root).billing_items)
+    return O.usage_type_categories(FleetTables.of(spark, root).billing_items)
 
 
 # ------------------------------------------------------------------ all-product summaries
@@ -75,9 +81,9 @@ def usage_type_categories(spark: SparkSession, root: str) -> DataFrame:
 def amortized_spend(spark: SparkSession, root: str, as_of: date | str | None = None) -> DataFrame:
     """Unblended, amortized, true-up, upfront-fee and public cost per billing
     period, payer and usage account."""
-    t = FleetTables(spark, root)
+    t = FleetTables.of(spark, root)
     a, _ = resolve(as_of)
-    return O.recent_periods(t.billing_items, a).groupBy(
+    return _recent_lines(t, a).groupBy(
         "billing_period", "bill_payer_account_id", "line_item_usage_account_id"
     ).agg(
         money(F.sum("line_item_unblended_cost")).alias("unblended_cost"),
@@ -89,9 +95,9 @@ def amortized_spend(spark: SparkSession, root: str, as_of: date | str | None = N
 
 
 def purchase_option_mix(spark: SparkSession, root: str, as_of: date | str | None = None) -> DataFrame:
-    t = FleetTables(spark, root)
+    t = FleetTables.of(spark, root)
     a, _ = resolve(as_of)
-    return O.recent_periods(t.billing_items, a).groupBy(
+    return _recent_lines(t, a).groupBy(
         "billing_period", C.purchase_option().alias("purchase_option"), C.charge_category().alias("charge_category")
     ).agg(
         money(F.sum("line_item_unblended_cost")).alias("cost"),
@@ -101,9 +107,9 @@ def purchase_option_mix(spark: SparkSession, root: str, as_of: date | str | None
 
 def adaptive_grain_spend(spark: SparkSession, root: str, as_of: date | str | None = None) -> DataFrame:
     """Cost per usage account by day for recent months and by month before."""
-    t = FleetTables(spark, root)
+    t = FleetTables.of(spark, root)
     a, _ = resolve(as_of)
-    return O.recent_periods(t.billing_items, a).groupBy(
+    return _recent_lines(t, a).groupBy(
         F.to_date(O.adaptive_usage_date(a)).alias("usage_date"), "line_item_usage_account_id"
     ).agg(money(F.sum("line_item_unblended_cost")).alias("cost"))
 
@@ -120,9 +126,9 @@ def approx_resource_counts(
     cardinalities where small relative errors are acceptable; hash collisions
     make it unsuitable for small groups that must be within a few percent.
     """
-    t = FleetTables(spark, root)
+    t = FleetTables.of(spark, root)
     a, _ = resolve(as_of)
-    return O.recent_periods(t.billing_items, a).groupBy(
+    return _recent_lines(t, a).groupBy(
         "billing_period", "line_item_usage_account_id", "line_item_product_code", "line_item_usage_type"
     ).agg(O.resource_count(exact).alias("resource_id_count"))
 
@@ -133,7 +139,7 @@ def approx_resource_counts(
 def spend_kpis(spark: SparkSession, root: str, as_of: date | str | None = None) -> DataFrame:
     """Total, storage, backup and instance spend of the last complete billing
     month against the month before (one global aggregation, then unpivot)."""
-    t = FleetTables(spark, root)
+    t = FleetTables.of(spark, root)
     a, _ = resolve(as_of)
     cur = add_months(month_start(a), -1).strftime("%Y-%m")
     prev = add_months(month_start(a), -2).strftime("%Y-%m")
@@ -185,7 +191,7 @@ def top_spender(spark: SparkSession, root: str, by: str = "region", as_of: date
     """Costliest region, engine or account name in the latest usage month of
     the last three months."""
     column = SPEND_GROUPS[by]
-    t = FleetTables(spark, root)
+    t = FleetTables.of(spark, root)
     a, _ = resolve(as_of)
     monthly = _window_lines(t, a).groupBy("usage_month", F.col(column).alias("group_value")).agg(
         money(F.sum("cost")).alias("cost")
@@ -198,7 +204,7 @@ def top_spender(spark: SparkSession, root: str, by: str = "region", as_of: date
 
 def monthly_spend(spark: SparkSession, root: str, by: str = "engine", as_of: date | str | None = None) -> DataFrame:
     column = SPEND_GROUPS[by]
-    t = FleetTables(spark, root)
+    t = FleetTables.of(spark, root)
     a, _ = resolve(as_of)
     return _window_lines(t, a).groupBy("usage_month", F.col(column).alias("group_value")).agg(
         money(F.sum("cost")).alias("cost")
@@ -209,7 +215,7 @@ def engine_spend_share(spark: SparkSession, root: str, as_of: date | str | None
     """Each engine's cost over the last three months and its share of the total.
 
     The total is a window over the per-engine rows (one row per engine)."""
-    t = FleetTables(spark, root)
+    t = FleetTables.of(spark, root)
     a, _ = resolve(as_of)
     engines = _window_lines(t, a).groupBy("database_engine").agg(money(F.sum("cost")).alias("cost"))
     total = F.sum("cost").over(Window.partitionBy())
@@ -223,7 +229,7 @@ SPEND_ROLLUP = ["payer", "usage_month", "region", "account_id", "account_name"]
 def spend_rollup(spark: SparkSession, root: str, as_of: date | str | None = None) -> DataFrame:
     """Cost by payer, month, region and account with per-month subtotals and
     a grand total, as one aggregation over three grouping sets."""
-    t = FleetTables(spark, root)
+    t = FleetTables.of(spark, root)
     a, _ = resolve(as_of)
     agg = _window_lines(t, a).groupingSets([SPEND_ROLLUP, SPEND_ROLLUP[:2], []], *SPEND_ROLLUP).agg(
         F.grouping_id().alias("gid"), money(F.sum("cost")).alias("cost")
@@ -235,7 +241,7 @@ def spend_rollup(spark: SparkSession, root: str, as_of: date | str | None = None
 def spend_movers(spark: SparkSession, root: str, as_of: date | str | None = None) -> DataFrame:
     """Month-over-month spend change per account name: five largest rises and
     five largest falls."""
-    t = FleetTables(spark, root)
+    t = FleetTables.of(spark, root)
     a, _ = resolve(as_of)
     monthly = _window_lines(t, a).groupBy("account_name", F.col("usage_month").alias("month")).agg(
         money(F.sum("cost")).alias("cost")
@@ -252,7 +258,7 @@ def spend_movers(spark: SparkSession, root: str, as_of: date | str | None = None
 
 
 def extended_support_spend(spark: SparkSession, root: str, as_of: date | str | None = None) -> DataFrame:
-    t = FleetTables(spark, root)
+    t = FleetTables.of(spark, root)
     a, _ = resolve(as_of)
     lines = _window_lines(t, a).filter(F.col("line_item_usage_type").contains("Extended"))
     return lines.groupBy("usage_month", "database_engine", "payer", "account_id", "account_name").agg(
@@ -261,7 +267,7 @@ def extended_support_spend(spark: SparkSession, root: str, as_of: date | str | N
 
 
 def backup_storage_spend(spark: SparkSession, root: str, as_of: date | str | None = None) -> DataFrame:
-    t = FleetTables(spark, root)
+    t = FleetTables.of(spark, root)
     a, _ = resolve(as_of)
     lines = _window_lines(t, a).filter(F.col("line_item_usage_type").contains("Backup"))
     return lines.groupBy("usage_month", "region", "database_engine").agg(money(F.sum("cost")).alias("cost"))
@@ -274,7 +280,7 @@ def usage_details(spark: SparkSession, root: str, as_of: date | str | None = Non
     Lines are summed per day before the resource lists and account names are
     joined, so both joins see summary rows, not line items.
     """
-    t = FleetTables(spark, root)
+    t = FleetTables.of(spark, root)
     a, _ = resolve(as_of)
     rds = O.recent_periods(t.billing_items, a).filter(F.col("line_item_product_code") == "AmazonRDS")
     window = O.usage_months(rds, a, 3)
@@ -292,7 +298,7 @@ def usage_details(spark: SparkSession, root: str, as_of: date | str | None = Non
     joined = daily.join(lists, ["linked_account_id", "usage_date", "region", "usage_type"], "left").join(
         names, "linked_account_id", "inner"
     )
-    return joined.groupBy(
+    return filter_scope(joined, t.scope, COST_COLUMNS).groupBy(
         "usage_month",
         "payer",
         "account_id",
@@ -307,7 +313,7 @@ def usage_details(spark: SparkSession, root: str, as_of: date | str | None = Non
 def instance_unit_costs(spark: SparkSession, root: str, as_of: date | str | None = None, keep_types: int = 2500) -> DataFrame:
     """Instance cost, cost per usage hour and vCPU size by instance type and
     billing month; only the ``keep_types`` costliest instance types are kept."""
-    t = FleetTables(spark, root)
+    t = FleetTables.of(spark, root)
     a, _ = resolve(as_of)
     lines = _window_lines(t, a).filter(F.col("line_item_usage_type").contains("InstanceUsage"))
     rows = lines.groupBy("product_instance_type", "billing_period").agg(
@@ -323,7 +329,7 @@ def instance_unit_costs(spark: SparkSession, root: str, as_of: date | str | None
 
 
 def top_usage_types(spark: SparkSession, root: str, as_of: date | str | None = None) -> DataFrame:
-    t = FleetTables(spark, root)
+    t = FleetTables.of(spark, root)
     a, _ = resolve(as_of)
     lines = O.usage_days(_cost_lines(t, a), shift_days(a, -29), a)
     return (
@@ -345,7 +351,7 @@ def cost_dimension(dimension: str) -> Column:
 
 
 def daily_amortized_spend(spark: SparkSession, root: str, dimension: str = "account", as_of: date | str | None = None) -> DataFrame:
-    t = FleetTables(spark, root)
+    t = FleetTables.of(spark, root)
     a, _ = resolve(as_of)
     lines = O.usage_days(_cost_lines(t, a), shift_days(a, -29), a)
     return (
@@ -358,7 +364,7 @@ def daily_amortized_spend(spark: SparkSession, root: str, dimension: str = "acco
 def average_daily_spend(spark: SparkSession, root: str, as_of: date | str | None = None) -> DataFrame:
     """Average daily cost of each of the two last complete months, flagging
     the months at or above the midpoint of the two averages."""
-    t = FleetTables(spark, root)
+    t = FleetTables.of(spark, root)
     a, _ = resolve(as_of)
     start = add_months(month_start(a), -2)
     lines = O.usage_days(_cost_lines(t, a), start, shift_days(month_start(a), -1))

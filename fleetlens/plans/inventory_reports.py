@@ -27,6 +27,7 @@ from fleetlens.operators.maintenance import maintenance_view_columns, pending_fl
 from fleetlens.operators.membership import cluster_instance_map as build_cluster_instance_map
 from fleetlens.operators.membership import cluster_membership as build_cluster_membership
 from fleetlens.operators.tags import tags_view as build_tags_view
+from fleetlens.operators.filters import INVENTORY_COLUMNS, filter_scope
 from fleetlens.operators.tags import with_tag
 from fleetlens.plans.common import instance_count, pct, resolve, top_k, with_total
 from fleetlens.sources.tables import FleetTables
@@ -57,34 +58,43 @@ def _rows(t: FleetTables, first: date, last: date | None = None, lifecycles: boo
         t.major_versions if lifecycles else None,
         as_of,
     )
-    return rows.withColumn("engine_version_status", F.coalesce(F.col("catalog_status"), F.lit("Unknown")))
+    rows = rows.withColumn("engine_version_status", F.coalesce(F.col("catalog_status"), F.lit("Unknown")))
+    return scoped(t, rows)
+
+
+def scoped(t: FleetTables, rows: DataFrame) -> DataFrame:
+    """Apply the tables' report scope to inventory rows (with account names)."""
+    rows = filter_scope(rows, t.scope, INVENTORY_COLUMNS)
+    if t.scope is not None and t.scope.tag:
+        rows = with_tag(rows, build_tags_view(t.instances), t.scope.tag)
+    return rows
 
 
 # ------------------------------------------------------------------ catalogs
 
 
 def latest_major_versions(spark: SparkSession, root: str) -> DataFrame:
-    return catalog_ops.latest_major_versions(FleetTables(spark, root).engine_versions)
+    return catalog_ops.latest_major_versions(FleetTables.of(spark, root).engine_versions)
 
 
 def latest_minor_versions(spark: SparkSession, root: str) -> DataFrame:
-    return catalog_ops.latest_minor_versions(FleetTables(spark, root).engine_versions)
+    return catalog_ops.latest_minor_versions(FleetTables.of(spark, root).engine_versions)
 
 
 def support_lifecycle_dates(spark: SparkSession, root: str) -> DataFrame:
-    return catalog_ops.support_lifecycle_dates(FleetTables(spark, root).major_versions)
+    return catalog_ops.support_lifecycle_dates(FleetTables.of(spark, root).major_versions)
 
 
 def engine_version_keys(spark: SparkSession, root: str) -> DataFrame:
-    return catalog_ops.engine_version_keys(FleetTables(spark, root).engine_versions)
+    return catalog_ops.engine_version_keys(FleetTables.of(spark, root).engine_versions)
 
 
 def cluster_membership(spark: SparkSession, root: str) -> DataFrame:
-    return build_cluster_membership(FleetTables(spark, root).clusters)
+    return build_cluster_membership(FleetTables.of(spark, root).clusters)
 
 
 def cluster_instance_map(spark: SparkSession, root: str) -> DataFrame:
-    t = FleetTables(spark, root)
+    t = FleetTables.of(spark, root)
     return build_cluster_instance_map(t.clusters, t.instances)
 
 
@@ -94,31 +104,31 @@ def cluster_instance_map(spark: SparkSession, root: str) -> DataFrame:
 def inventory_day_rows(spark: SparkSession, root: str, day: date | str | None = None, as_of: date | str | None = None) -> DataFrame:
     """One day's instance rows with cluster, account name, resolved major,
     catalog status and latest versions."""
-    t = FleetTables(spark, root)
+    t = FleetTables.of(spark, root)
     _, d = resolve(as_of, day)
     rows = day_rows(t.instances, t.clusters, t.organization, t.engine_versions, d)
-    return rows.select(*DAY_ROW_COLUMNS)
+    return scoped(t, rows).select(*DAY_ROW_COLUMNS)
 
 
 def inventory_view(spark: SparkSession, root: str, as_of: date | str | None = None) -> DataFrame:
-    t = FleetTables(spark, root)
+    t = FleetTables.of(spark, root)
     a, _ = resolve(as_of)
-    return build_inventory_view(t.instances, t.clusters, t.organization, t.engine_versions, t.major_versions, a)
+    return scoped(t, build_inventory_view(t.instances, t.clusters, t.organization, t.engine_versions, t.major_versions, a))
 
 
 def maintenance_view(spark: SparkSession, root: str) -> DataFrame:
     """Each instance collection with its same-day pending actions."""
-    t = FleetTables(spark, root)
-    rows = enrich_instances(t.instances, t.clusters, t.organization, t.engine_versions)
+    t = FleetTables.of(spark, root)
+    rows = scoped(t, enrich_instances(t.instances, t.clusters, t.organization, t.engine_versions))
     return with_maintenance(rows, t.maintenance_actions).select(*maintenance_view_columns())
 
 
 def tags_view(spark: SparkSession, root: str) -> DataFrame:
-    return build_tags_view(FleetTables(spark, root).instances)
+    return build_tags_view(FleetTables.of(spark, root).instances)
 
 
 def instance_support_status(spark: SparkSession, root: str, day: date | str | None = None, as_of: date | str | None = None) -> DataFrame:
-    t = FleetTables(spark, root)
+    t = FleetTables.of(spark, root)
     a, d = resolve(as_of, day)
     return support_status_rows(t.instances, t.engine_versions, t.major_versions, d, a)
 
@@ -128,7 +138,7 @@ def instance_support_status(spark: SparkSession, root: str, day: date | str | No
 
 def fleet_kpis(spark: SparkSession, root: str, day: date | str | None = None, as_of: date | str | None = None) -> DataFrame:
     """Distinct instances, accounts, regions, engines and classes on one day."""
-    t = FleetTables(spark, root)
+    t = FleetTables.of(spark, root)
     _, d = resolve(as_of, day)
     return _rows(t, d).agg(
         instance_count().alias("total_instances"),
@@ -140,7 +150,7 @@ def fleet_kpis(spark: SparkSession, root: str, day: date | str | None = None, as
 
 
 def instances_by_account_region(spark: SparkSession, root: str, day: date | str | None = None, as_of: date | str | None = None) -> DataFrame:
-    t = FleetTables(spark, root)
+    t = FleetTables.of(spark, root)
     _, d = resolve(as_of, day)
     return (
         _rows(t, d)
@@ -151,7 +161,7 @@ def instances_by_account_region(spark: SparkSession, root: str, day: date | str
 
 
 def instances_by_account_engine(spark: SparkSession, root: str, day: date | str | None = None, as_of: date | str | None = None) -> DataFrame:
-    t = FleetTables(spark, root)
+    t = FleetTables.of(spark, root)
     _, d = resolve(as_of, day)
     return _rows(t, d).groupBy("accountname", "engine").agg(instance_count().alias("instances"))
 
@@ -162,7 +172,7 @@ def fleet_distribution(
     """Top five account names or regions by row count, with their distinct
     instances and share of all distinct instances of the day."""
     column = {"account": "accountname", "region": "region"}[by]
-    t = FleetTables(spark, root)
+    t = FleetTables.of(spark, root)
     _, d = resolve(as_of, day)
     rows = _rows(t, d)
     groups = rows.groupBy(F.col(column).alias("group_value")).agg(
@@ -176,7 +186,7 @@ def fleet_distribution(
 
 
 def engine_mix(spark: SparkSession, root: str, day: date | str | None = None, as_of: date | str | None = None) -> DataFrame:
-    t = FleetTables(spark, root)
+    t = FleetTables.of(spark, root)
     _, d = resolve(as_of, day)
     return _rows(t, d).groupBy("engine").agg(F.count(F.lit(1)).alias("row_count")).orderBy(F.col("engine").desc())
 
@@ -195,7 +205,7 @@ def dimension_column(dimension: str) -> F.Column:
 
 def daily_instance_counts(spark: SparkSession, root: str, dimension: str = "engine", as_of: date | str | None = None) -> DataFrame:
     """Rows per collection day and chosen dimension over the last 30 days."""
-    t = FleetTables(spark, root)
+    t = FleetTables.of(spark, root)
     a, _ = resolve(as_of)
     rows = _rows(t, shift_days(a, -29), a)
     return (
@@ -207,7 +217,7 @@ def daily_instance_counts(spark: SparkSession, root: str, dimension: str = "engi
 
 def inventory_history(spark: SparkSession, root: str, as_of: date | str | None = None) -> DataFrame:
     """Sixty days of instance collections with latest-version and backup status."""
-    t = FleetTables(spark, root)
+    t = FleetTables.of(spark, root)
     a, _ = resolve(as_of)
     rows = _rows(t, shift_days(a, -59), a)
     return rows.select(
@@ -272,7 +282,7 @@ def version_compliance_detail(
     as_of: date | str | None = None,
 ) -> DataFrame:
     """Per instance on one day: current and target versions and verdicts."""
-    t = FleetTables(spark, root)
+    t = FleetTables.of(spark, root)
     _, d = resolve(as_of, day)
     rows = _compliance(_rows(t, d), major_lag, minor_lag).withColumns(
         {"collection_day": day_date("collection_date"), "current_minor_version": F.col("engineversion")}
@@ -310,7 +320,7 @@ def version_kpis(
     as_of: date | str | None = None,
 ) -> DataFrame:
     """Auto-upgrade, major and minor compliance and extended-support gauges."""
-    t = FleetTables(spark, root)
+    t = FleetTables.of(spark, root)
     a, d = resolve(as_of, day)
     rows = _compliance(_rows(t, d, lifecycles=True, as_of=a), major_lag, minor_lag)
     counts = rows.agg(
@@ -336,7 +346,7 @@ def version_kpis(
 
 def support_summary(spark: SparkSession, root: str, day: date | str | None = None, as_of: date | str | None = None) -> DataFrame:
     """Per instance on one day: support status and support dates."""
-    t = FleetTables(spark, root)
+    t = FleetTables.of(spark, root)
     a, d = resolve(as_of, day)
     return (
         _rows(t, d, lifecycles=True, as_of=a)
@@ -361,7 +371,7 @@ def support_summary(spark: SparkSession, root: str, day: date | str | None = Non
 
 def pending_maintenance(spark: SparkSession, root: str, day: date | str = "2024-11-20") -> DataFrame:
     """Pending actions per instance on one day and how many carry a date."""
-    t = FleetTables(spark, root)
+    t = FleetTables.of(spark, root)
     _, d = resolve(None, day)
     actions = instances_in_window(t.maintenance_actions, d, d, t.day_partitions)
     rows = with_maintenance(_rows(t, d), actions)
@@ -386,7 +396,7 @@ def pending_maintenance(spark: SparkSession, root: str, day: date | str = "2024-
 
 def security_kpis(spark: SparkSession, root: str, day: date | str | None = None, as_of: date | str | None = None) -> DataFrame:
     """Public, unencrypted, multi-AZ, advanced-insights and certificate gauges."""
-    t = FleetTables(spark, root)
+    t = FleetTables.of(spark, root)
     a, d = resolve(as_of, day)
     rows = _rows(t, d)
     counts = rows.agg(
@@ -412,7 +422,7 @@ def security_kpis(spark: SparkSession, root: str, day: date | str | None = None,
 
 
 def certificate_status_detail(spark: SparkSession, root: str, day: date | str | None = None, as_of: date | str | None = None) -> DataFrame:
-    t = FleetTables(spark, root)
+    t = FleetTables.of(spark, root)
     a, d = resolve(as_of, day)
     validtill = F.col("certificatedetails.validtill")
     return (
@@ -435,7 +445,7 @@ def certificate_status_detail(spark: SparkSession, root: str, day: date | str |
 
 
 def resilience_config_detail(spark: SparkSession, root: str, day: date | str | None = None, as_of: date | str | None = None) -> DataFrame:
-    t = FleetTables(spark, root)
+    t = FleetTables.of(spark, root)
     _, d = resolve(as_of, day)
     return (
         _rows(t, d)
@@ -458,7 +468,7 @@ def resilience_config_detail(spark: SparkSession, root: str, day: date | str | N
 
 
 def encryption_by_engine(spark: SparkSession, root: str, day: date | str | None = None, as_of: date | str | None = None) -> DataFrame:
-    t = FleetTables(spark, root)
+    t = FleetTables.of(spark, root)
     _, d = resolve(as_of, day)
     return (
         _rows(t, d)
@@ -468,7 +478,7 @@ def encryption_by_engine(spark: SparkSession, root: str, day: date | str | None
 
 
 def auto_backup_by_engine(spark: SparkSession, root: str, day: date | str | None = None, as_of: date | str | None = None) -> DataFrame:
-    t = FleetTables(spark, root)
+    t = FleetTables.of(spark, root)
     _, d = resolve(as_of, day)
     retention = F.col("backupretentionperiod")
     counts = _rows(t, d).groupBy("engine").agg(
@@ -480,7 +490,7 @@ def auto_backup_by_engine(spark: SparkSession, root: str, day: date | str | None
 
 
 def auto_backup_status_14d(spark: SparkSession, root: str, as_of: date | str | None = None) -> DataFrame:
-    t = FleetTables(spark, root)
+    t = FleetTables.of(spark, root)
     a, _ = resolve(as_of)
     return (
         _rows(t, shift_days(a, -13), a)
@@ -496,7 +506,7 @@ def tag_filtered_instances(
     spark: SparkSession, root: str, tag: str = "env:prod", day: date | str | None = None, as_of: date | str | None = None
 ) -> DataFrame:
     """Instances collected on one day that carried ``tag`` at any time."""
-    t = FleetTables(spark, root)
+    t = FleetTables.of(spark, root)
     _, d = resolve(as_of, day)
     rows = instances_in_window(t.instances, d, d, t.day_partitions).select(
         "accountid", "region", "dbinstanceidentifier", "dbinstancearn"
@@ -507,7 +517,7 @@ def tag_filtered_instances(
 
 def filter_values(spark: SparkSession, root: str) -> DataFrame:
     """Values the report filters offer, as (field, value) rows."""
-    t = FleetTables(spark, root)
+    t = FleetTables.of(spark, root)
     inst = t.instances
     stacked = inst.select(
         F.explode(
@@ -529,7 +539,7 @@ def filter_values(spark: SparkSession, root: str) -> DataFrame:
 
 def instance_details(spark: SparkSession, root: str, day: date | str | None = None, as_of: date | str | None = None) -> DataFrame:
     """One day's instance list with cluster and account name, by instance class."""
-    t = FleetTables(spark, root)
+    t = FleetTables.of(spark, root)
     _, d = resolve(as_of, day)
     return (
         _rows(t, d)
@@ -551,7 +561,7 @@ def instance_details(spark: SparkSession, root: str, day: date | str | None = No
 
 def encryption_status_detail(spark: SparkSession, root: str, day: date | str | None = None, as_of: date | str | None = None) -> DataFrame:
     """Per instance on one day: storage encryption label and console link."""
-    t = FleetTables(spark, root)
+    t = FleetTables.of(spark, root)
     _, d = resolve(as_of, day)
     return (
         _rows(t, d)
@@ -574,7 +584,7 @@ def encryption_status_detail(spark: SparkSession, root: str, day: date | str | N
 def auto_backup_detail(spark: SparkSession, root: str, day: date | str | None = None, as_of: date | str | None = None) -> DataFrame:
     """Per instance on one day: automated-backup status, retention days and
     console link (backup tab)."""
-    t = FleetTables(spark, root)
+    t = FleetTables.of(spark, root)
     _, d = resolve(as_of, day)
     return (
         _rows(t, d)

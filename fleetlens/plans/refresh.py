@@ -103,7 +103,7 @@ def fleet_refresh(spark: SparkSession, root: str, out_root: str | None = None, a
     """Refresh every view and dataset; returns one row per dataset with its
     path and row count (counted from the written files)."""
     a, _ = resolve(as_of)
-    t = FleetTables(spark, root)
+    t = FleetTables.of(spark, root)
     views = build_views(t, a)
     register_views(views)
     target = out_root or f"{scratch_root(spark)}/fleet-refresh-{uuid.uuid4().hex}"

@@ -24,10 +24,42 @@ def read_snapshots(
     """Read delivered snapshot files with a declared source-case schema.
 
     Keys without a declared column are ignored; partition values stay text
-    with their leading zeros.  Returns lower-case columns in declared order.
+    with their leading zeros.  Returns lower-case columns in declared order
+    (a field that is also a folder level, such as the account, is read from
+    the folder name).
     """
-    raw = spark.read.schema(source_schema(fields, partitions)).json(path)
-    return lower_case_columns(raw)
+    in_files = [(name, dtype) for name, dtype in fields if name not in partitions]
+    raw = spark.read.schema(source_schema(in_files, partitions)).json(path)
+    order = [name for name, _ in fields] + [p for p in partitions if p not in {n for n, _ in fields}]
+    return lower_case_columns(raw.select(*[F.col(f"`{c}`") for c in order]))
+
+
+#: Folder levels of written snapshots: the account is the last level so that
+#: a rerun for one account replaces only that account's day.
+WRITE_PARTITIONS = SNAPSHOT_PARTITIONS + ["accountid"]
+
+
+def write_snapshots(
+    rows: DataFrame,
+    path: str,
+    fields: list[tuple[str, T.DataType]] = INSTANCE_FIELDS,
+    partitions: list[str] = WRITE_PARTITIONS,
+) -> None:
+    """Write curated (lower-case) snapshot rows as JSON lines with source-case
+    keys, one folder per payer, day and account.
+
+    Dynamic partition overwrite replaces only the account-days present in
+    ``rows``; a run without rows replaces nothing.
+    """
+    columns = [F.col(name.lower()).cast(dtype).alias(name) for name, dtype in fields if name not in partitions]
+    (
+        rows.select(*columns, *partitions)
+        .repartition(*partitions)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*partitions)
+        .json(path)
+    )
 
 
 def infer_snapshots(spark: SparkSession, path: str, partitions: list[str] = SNAPSHOT_PARTITIONS, sampling_ratio: float = 1.0) -> DataFrame:

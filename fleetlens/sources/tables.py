@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetlens.operators.filters import Scope
 from fleetlens.session import ensure_utc
 from fleetlens.sources.schemas import TABLE_SCHEMAS
 
@@ -56,6 +57,15 @@ class FleetTables:
     #: Inventory tables are stored in year/month/day folders of the collection
     #: day of their rows; day windows then prune folders as well.
     day_partitions: bool = False
+    #: Report filters (accounts, names, regions, engines, payers, tag) applied
+    #: to the rows every report reads.
+    scope: Scope | None = None
+
+    @classmethod
+    def of(cls, spark: SparkSession, root: "str | FleetTables") -> "FleetTables":
+        """``root`` itself when it is already a configured :class:`FleetTables`,
+        else the tables under the folder ``root``."""
+        return root if isinstance(root, FleetTables) else cls(spark, root)
 
     def __post_init__(self) -> None:
         ensure_utc(self.spark)
