@@ -15,7 +15,12 @@ def cluster_membership(clusters: DataFrame) -> DataFrame:
     Collection dates are ignored on purpose: an instance that moved between
     clusters belongs to both on every day.  NULL or empty member lists give no
     row.  The table grows with the number of clusters, not with days.
+
+    ``clusters`` may also be a membership table published earlier (it has no
+    member list column); it is then used as it is.
     """
+    if "dbclustermembers" not in clusters.columns:
+        return clusters.select("accountid", "region", "dbclusteridentifier", "dbinstanceidentifier")
     return (
         clusters.select(
             "accountid", "region", "dbclusteridentifier", F.explode("dbclustermembers").alias("member")

@@ -27,7 +27,7 @@ def _backup_rows(t: FleetTables, first: date | None = None, last: date | None =
 def _all_backup_rows(t: FleetTables, first: date | None, last: date | None) -> DataFrame:
     return B.backup_rows(
         t.instances,
-        t.clusters,
+        t.membership_source,
         t.instance_snapshots,
         t.cluster_snapshots,
         t.organization,
@@ -55,13 +55,13 @@ def latest_cluster_snapshot(spark: SparkSession, root: str) -> DataFrame:
 
 def instance_backup_freshness(spark: SparkSession, root: str) -> DataFrame:
     t = FleetTables.of(spark, root)
-    return B.instance_backup_freshness(t.instances, t.clusters, t.instance_snapshots, t.cluster_snapshots)
+    return B.instance_backup_freshness(t.instances, t.membership_source, t.instance_snapshots, t.cluster_snapshots)
 
 
 def backup_view(spark: SparkSession, root: str) -> DataFrame:
     t = FleetTables.of(spark, root)
     return B.backup_view(
-        t.instances, t.clusters, t.instance_snapshots, t.cluster_snapshots, t.organization, t.engine_versions
+        t.instances, t.membership_source, t.instance_snapshots, t.cluster_snapshots, t.organization, t.engine_versions
     )
 
 

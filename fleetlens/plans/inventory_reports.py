@@ -52,7 +52,7 @@ DAY_ROW_COLUMNS = [
 def _rows(t: FleetTables, first: date, last: date | None = None, lifecycles: bool = False, as_of: date | None = None) -> DataFrame:
     rows = enrich_instances(
         instances_in_window(t.instances, first, last or first, t.day_partitions),
-        t.clusters,
+        t.membership_source,
         t.organization,
         t.engine_versions,
         t.major_versions if lifecycles else None,
@@ -90,7 +90,7 @@ def engine_version_keys(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cluster_membership(spark: SparkSession, root: str) -> DataFrame:
-    return build_cluster_membership(FleetTables.of(spark, root).clusters)
+    return build_cluster_membership(FleetTables.of(spark, root).membership_source)
 
 
 def cluster_instance_map(spark: SparkSession, root: str) -> DataFrame:
@@ -106,20 +106,22 @@ def inventory_day_rows(spark: SparkSession, root: str, day: date | str | None =
     catalog status and latest versions."""
     t = FleetTables.of(spark, root)
     _, d = resolve(as_of, day)
-    rows = day_rows(t.instances, t.clusters, t.organization, t.engine_versions, d)
+    rows = day_rows(t.instances, t.membership_source, t.organization, t.engine_versions, d)
     return scoped(t, rows).select(*DAY_ROW_COLUMNS)
 
 
 def inventory_view(spark: SparkSession, root: str, as_of: date | str | None = None) -> DataFrame:
     t = FleetTables.of(spark, root)
     a, _ = resolve(as_of)
-    return scoped(t, build_inventory_view(t.instances, t.clusters, t.organization, t.engine_versions, t.major_versions, a))
+    return scoped(
+        t, build_inventory_view(t.instances, t.membership_source, t.organization, t.engine_versions, t.major_versions, a)
+    )
 
 
 def maintenance_view(spark: SparkSession, root: str) -> DataFrame:
     """Each instance collection with its same-day pending actions."""
     t = FleetTables.of(spark, root)
-    rows = scoped(t, enrich_instances(t.instances, t.clusters, t.organization, t.engine_versions))
+    rows = scoped(t, enrich_instances(t.instances, t.membership_source, t.organization, t.engine_versions))
     return with_maintenance(rows, t.maintenance_actions).select(*maintenance_view_columns())
 
 

@@ -48,11 +48,13 @@ DATASETS = {
 
 def build_views(t: FleetTables, as_of: date) -> dict[str, DataFrame]:
     """The eight curated views as lazy DataFrames."""
-    rows = enrich_instances(t.instances, t.clusters, t.organization, t.engine_versions)
+    rows = enrich_instances(t.instances, t.membership_source, t.organization, t.engine_versions)
     return {
-        "inventory": inventory_view(t.instances, t.clusters, t.organization, t.engine_versions, t.major_versions, as_of),
+        "inventory": inventory_view(
+            t.instances, t.membership_source, t.organization, t.engine_versions, t.major_versions, as_of
+        ),
         "backups": B.backup_view(
-            t.instances, t.clusters, t.instance_snapshots, t.cluster_snapshots, t.organization, t.engine_versions
+            t.instances, t.membership_source, t.instance_snapshots, t.cluster_snapshots, t.organization, t.engine_versions
         ),
         "maintenance": with_maintenance(rows, t.maintenance_actions).select(*maintenance_view_columns()),
         "tags": tags_view(t.instances),
@@ -63,6 +65,19 @@ def build_views(t: FleetTables, as_of: date) -> dict[str, DataFrame]:
     }
 
 
+def publish_membership(spark: SparkSession, root: str, path: str) -> str:
+    """Write cluster membership (derived from all cluster history) as a table.
+
+    Membership ignores dates, so every report would otherwise re-read the whole
+    cluster history; with ``FleetTables(..., membership_path=path)`` reports
+    read this small table instead.  Rerun it when new cluster runs arrive.
+    """
+    from fleetlens.operators.membership import cluster_membership
+
+    cluster_membership(FleetTables.of(spark, root).clusters).write.mode("overwrite").parquet(path)
+    return path
+
+
 def register_views(views: dict[str, DataFrame]) -> None:
     for key, df in views.items():
         df.createOrReplaceTempView(VIEW_NAMES[key])

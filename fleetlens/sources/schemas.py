@@ -220,3 +220,6 @@ TABLE_SCHEMAS = {
         "savings_plan_amortized_upfront_commitment_for_billing_period decimal(24,10)"
     ),
 }
+
+#: Published cluster membership.
+MEMBERSHIP_SCHEMA = "accountid string, region string, dbclusteridentifier string, dbinstanceidentifier string"

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.operators.filters import Scope
 from fleetlens.session import ensure_utc
-from fleetlens.sources.schemas import TABLE_SCHEMAS
+from fleetlens.sources.schemas import MEMBERSHIP_SCHEMA, TABLE_SCHEMAS
 
 INSTANCES = "db_instances"
 CLUSTERS = "db_clusters"
@@ -60,6 +60,9 @@ class FleetTables:
     #: Report filters (accounts, names, regions, engines, payers, tag) applied
     #: to the rows every report reads.
     scope: Scope | None = None
+    #: Published cluster membership (see ``fleetlens.plans.refresh.publish_membership``);
+    #: when set, reports read it instead of deriving membership from all cluster history.
+    membership_path: str | None = None
 
     @classmethod
     def of(cls, spark: SparkSession, root: "str | FleetTables") -> "FleetTables":
@@ -86,6 +89,14 @@ class FleetTables:
     def clusters(self) -> DataFrame:
         return self.table(CLUSTERS)
 
+    @property
+    def membership_source(self) -> DataFrame:
+        """Where cluster membership comes from: the published membership table
+        when configured, else the cluster table."""
+        if self.membership_path:
+            return self.spark.read.schema(MEMBERSHIP_SCHEMA).parquet(self.membership_path)
+        return self.clusters
+
     @property
     def instance_snapshots(self) -> DataFrame:
         return self.table(INSTANCE_SNAPSHOTS)

@@ -104,3 +104,17 @@ def test_snapshot_writer_round_trip_and_account_day_rerun(spark, scratch_dir):
     assert back.count() == instances.count() - instances.filter(
         (F.col("accountid") == one.accountid) & (F.col("day") == "29") & (F.col("month") == "11")
     ).count() + 1
+
+
+def test_published_membership_gives_the_same_reports(spark, scratch_dir):
+    from fleetlens.plans import backup_reports
+    from fleetlens.plans.refresh import publish_membership
+
+    root = os.path.join(data_root(), "odd")
+    path = publish_membership(spark, root, os.path.join(scratch_dir, f"membership-{uuid.uuid4().hex}"))
+    tables = FleetTables(spark, root, membership_path=path)
+    for job in (inventory_reports.inventory_day_rows, inventory_reports.version_kpis, backup_reports.backup_kpis,
+                backup_reports.backup_rollup, inventory_reports.cluster_membership):
+        plain = sorted(map(repr, job(spark, root).collect()))
+        published = sorted(map(repr, job(spark, tables).collect()))
+        assert plain == published
