@@ -8,14 +8,15 @@ a report is applied to both the instance and the snapshot scans.
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetlens.functions.dates import months_before, shift_days
+from fleetlens.functions.dates import add_months, day_date, day_text, months_before, shift_days
 from fleetlens.operators import backups as B
 from fleetlens.plans.common import coverage_band, instance_count, resolve, top_k, with_total
+from fleetlens.operators.inventory import instances_in_window
 from fleetlens.plans.inventory_reports import scoped
 from fleetlens.sources.tables import FleetTables
 
@@ -246,12 +247,35 @@ def movers(pairs: DataFrame, key: str, top: int, bottom: int) -> DataFrame:
     return rises.withColumn("direction", F.lit("top")).unionByName(falls.withColumn("direction", F.lit("bottom")))
 
 
+def latest_months(t: FleetTables, as_of: date, count: int = 2) -> list[date]:
+    """The latest ``count`` calendar months with collected rows up to ``as_of``.
+
+    A small job over one column: it lets month-over-month reports read only
+    the months they compare instead of the whole history.  With a report scope
+    the months are taken from the scoped backup rows.
+    """
+    if t.scope is None:
+        rows = instances_in_window(t.instances, None, None).filter(day_text("collection_date") <= F.lit(as_of.isoformat()))
+        days = rows.select(day_date("collection_date").alias("collection_day"))
+    else:
+        days = _backup_rows(t).filter(F.col("collection_day") <= F.lit(as_of)).select("collection_day")
+    months = days.select(F.trunc("collection_day", "month").alias("month")).dropna().distinct()
+    return [r.month for r in months.orderBy(F.col("month").desc()).limit(count).collect()]
+
+
 def backup_movers(spark: SparkSession, root: str, as_of: date | str | None = None) -> DataFrame:
     """Month-over-month coverage change per account name: five largest rises
-    and three largest falls."""
+    and three largest falls.
+
+    Only the two latest months with rows are read: they are found first with
+    a one-column job, then the backup rows of just those months are built.
+    """
     t = FleetTables.of(spark, root)
     a, _ = resolve(as_of)
-    rows = _backup_rows(t).filter(F.col("collection_day") <= F.lit(a))
+    months = latest_months(t, a)
+    first = min(months) if months else a
+    last = min(a, add_months(max(months), 1) - timedelta(days=1)) if months else a
+    rows = _backup_rows(t, first, last).filter(F.col("collection_day") <= F.lit(a))
     monthly = rows.groupBy("accountname", F.trunc("collection_day", "month").alias("month")).agg(
         _avg_fresh().alias("coverage")
     )
