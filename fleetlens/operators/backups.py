@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.dates import day_text, parse_instant
-from fleetlens.operators.catalog import catalog_entries
+from fleetlens.operators.catalog import catalog_entries, latest_major_versions, latest_minor_versions
 from fleetlens.operators.inventory import PARTITION_COLUMNS, instances_in_window, with_account_name
 from fleetlens.operators.membership import cluster_membership, with_cluster
 
@@ -264,8 +264,6 @@ def backup_view(
 ) -> DataFrame:
     """Each instance collection with its latest same-day snapshot and the
     version columns of the inventory view."""
-    from fleetlens.operators.catalog import latest_major_versions, latest_minor_versions
-
     rows = backup_rows(instances, clusters, instance_snapshots, cluster_snapshots, organization, engine_versions)
     majors = F.broadcast(latest_major_versions(engine_versions))
     minors = F.broadcast(
