@@ -82,19 +82,32 @@ def certificate_status(validtill: str | Column, as_of: date | str) -> Column:
     return F.when(certificate_active(validtill, as_of), F.lit("Active")).otherwise(F.lit("Expired"))
 
 
-def support_status(standard_end: str | Column, extended_end: str | Column, as_of: date | str) -> Column:
+#: Support-phase labels: those of the deployed inventory view, and those of
+#: its stand-alone variant, which tells "no end date known" apart.
+SUPPORT_LABELS = {
+    "deployed": ("Standard Support", "Standard Support", "Extended Support", "End of Extended Support"),
+    "standalone": ("No EOS Data", "Standard Support", "Extended Support", "End of Life"),
+}
+
+
+def support_status(
+    standard_end: str | Column, extended_end: str | Column, as_of: date | str, labels: str = "deployed"
+) -> Column:
     """Support phase at ``as_of`` from 'yyyy-MM-dd' end dates.
 
     Support ends on the end date itself.  No standard end date means the
-    version is still in standard support.
+    version is still in standard support (labelled 'No EOS Data' with
+    ``labels="standalone"``).
     """
+    no_dates, standard, extended, ended = SUPPORT_LABELS[labels]
     day = F.lit(to_date_value(as_of))
     std = _col(standard_end).try_cast("date")
     ext = _col(extended_end).try_cast("date")
     return (
-        F.when(std.isNull() | (std > day), F.lit("Standard Support"))
-        .when(_is_true(ext > day), F.lit("Extended Support"))
-        .otherwise(F.lit("End of Extended Support"))
+        F.when(std.isNull(), F.lit(no_dates))
+        .when(_is_true(std > day), F.lit(standard))
+        .when(_is_true(ext > day), F.lit(extended))
+        .otherwise(F.lit(ended))
     )
 
 

@@ -166,3 +166,10 @@ def test_purchase_option_order(spark):
     schema = "savings_plan_savings_plan_a_r_n string, reservation_reservation_a_r_n string, line_item_usage_type string"
     rows = [("arn:sp", "arn:ri", "x"), ("", "arn:ri", "x"), (None, None, "SpotUsage"), ("", "", "BoxUsage")]
     assert _one(spark, C.purchase_option(), rows, schema) == ["SavingsPlan", "Reserved", "Spot", "OnDemand"]
+
+
+def test_support_status_standalone_labels(spark):
+    as_of = date(2024, 2, 14)
+    rows = [(None, None), ("2024-03-01", None), ("2024-02-01", "2025-01-01"), ("2024-02-01", None)]
+    got = _one(spark, P.support_status("std", "ext", as_of, labels="standalone"), rows, "std string, ext string")
+    assert got == ["No EOS Data", "Standard Support", "Extended Support", "End of Life"]

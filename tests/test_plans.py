@@ -88,13 +88,6 @@ def test_day_partition_pruning_keeps_results(spark, root, scratch_dir):
     assert plan.count("PartitionFilters: [(concat_ws(-, year") >= 3
     for job in (inventory_reports.fleet_kpis, inventory_reports.version_kpis, backup_reports.backup_kpis, backup_reports.backup_calendar):
         plain = sorted(map(tuple, job(spark, root).collect()), key=repr)
-        with_folders = sorted(map(tuple, _with_tables(job, spark, pruned).collect()), key=repr)
+        with_folders = sorted(map(tuple, job(spark, pruned).collect()), key=repr)
         assert plain == with_folders
 
-
-def _with_tables(job, spark, tables):
-    """Run ``job`` against ``tables`` (a FleetTables with folder pruning)."""
-    from unittest import mock
-
-    with mock.patch(f"{job.__module__}.FleetTables", lambda _spark, _root: tables):
-        return job(spark, tables.root)
