@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 #: Settings every fleetlens session should carry.  All calendar logic is done in
@@ -44,12 +46,15 @@ def scratch_root(spark: SparkSession) -> str:
     """The shared folder for written intermediate tables and stream checkpoints.
 
     It is ``spark.checkpoint.dir`` of the session, which on a cluster names a
-    folder every executor can reach.  Raises when the setting is absent, since
-    a machine-local fallback would break on a cluster.
+    folder every executor can reach.  When it is unset, a local-mode session
+    (everything on one machine) gets a new temporary folder as its checkpoint
+    folder; any other session raises, since a machine-local folder would not
+    be visible to the executors.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder for written tables")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="fleetlens-"))
         root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder for written tables")
     return root.rstrip("/")
