@@ -8,8 +8,6 @@ import json
 import os
 import uuid
 
-from pyspark.sql import functions as F
-
 from fleetlens.sources.maintenance_files import (
     flatten_maintenance,
     read_maintenance,
