@@ -106,9 +106,27 @@ def major_status(current: str | Column, target: str | Column) -> Column:
     return F.when(missing, F.lit("True")).otherwise(_true_false(ok))
 
 
-def minor_status(current_version: str | Column, target: str | Column) -> Column:
-    """'True' when the sort text of the running version is at least the
-    target's, compared as text; a missing key counts as '0'."""
+def strip_suffix(version: str | Column) -> Column:
+    """The version without a '-suffix' on its numeric parts
+    (``5.7.44-rds.20240408`` -> ``5.7.44``)."""
+    return F.regexp_replace(_col(version), r"-[^.]*(\..*)?$", "")
+
+
+def minor_status(current_version: str | Column, target: str | Column, rule: str = "text") -> Column:
+    """'True' when the running version meets the target minor version.
+
+    ``rule="text"`` (the dashboard's rule) compares the sort texts of both
+    versions as text, a missing key counting as '0', so
+    ``...aurora.3.9.0`` beats ``...aurora.3.10.0``.  ``rule="numeric"``
+    compares numeric version keys of the versions without their dash suffix;
+    a missing target passes.
+    """
+    if rule == "numeric":
+        cur = version_number(strip_suffix(current_version))
+        tgt = version_number(strip_suffix(target))
+        return _true_false(F.coalesce(cur >= tgt, tgt.isNull()))
+    if rule != "text":
+        raise ValueError("rule must be 'text' or 'numeric'")
     cur = F.coalesce(minor_sort_text(current_version), F.lit("0"))
     tgt = F.coalesce(minor_sort_text(target), F.lit("0"))
     return _true_false(cur >= tgt)

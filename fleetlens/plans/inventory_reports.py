@@ -244,7 +244,7 @@ def inventory_history(spark: SparkSession, root: str, as_of: date | str | None =
 # ------------------------------------------------------------------ versions sheet
 
 
-def _compliance(rows: DataFrame, major_lag: int, minor_lag: int) -> DataFrame:
+def _compliance(rows: DataFrame, major_lag: int, minor_lag: int, minor_rule: str = "text") -> DataFrame:
     target_major = V.pick_target("major", major_lag)
     target_minor = V.pick_target("minor", minor_lag)
     return rows.withColumns(
@@ -252,7 +252,7 @@ def _compliance(rows: DataFrame, major_lag: int, minor_lag: int) -> DataFrame:
             "target_major_version": target_major,
             "target_minor_version": target_minor,
             "major_status": V.major_status("current_major_version", target_major),
-            "minor_status": V.minor_status("engineversion", target_minor),
+            "minor_status": V.minor_status("engineversion", target_minor, minor_rule),
             "auto_minor_status": P.auto_minor_status(),
         }
     )
@@ -282,11 +282,12 @@ def version_compliance_detail(
     minor_lag: int = 0,
     day: date | str | None = None,
     as_of: date | str | None = None,
+    minor_rule: str = "text",
 ) -> DataFrame:
     """Per instance on one day: current and target versions and verdicts."""
     t = FleetTables.of(spark, root)
     _, d = resolve(as_of, day)
-    rows = _compliance(_rows(t, d), major_lag, minor_lag).withColumns(
+    rows = _compliance(_rows(t, d), major_lag, minor_lag, minor_rule).withColumns(
         {"collection_day": day_date("collection_date"), "current_minor_version": F.col("engineversion")}
     )
     return rows.select(*COMPLIANCE_COLUMNS).distinct()
@@ -301,9 +302,10 @@ def version_compliance_page(
     day: date | str | None = None,
     as_of: date | str | None = None,
     page_size: int = 100,
+    minor_rule: str = "text",
 ) -> DataFrame:
     """One page of the compliance table in a fixed total order."""
-    detail = version_compliance_detail(spark, root, major_lag, minor_lag, day, as_of)
+    detail = version_compliance_detail(spark, root, major_lag, minor_lag, day, as_of, minor_rule)
     lead = ["accountid", "region", "dbinstanceidentifier"]
     order = [F.col(c).asc_nulls_last() for c in lead + [c for c in COMPLIANCE_COLUMNS if c not in lead]]
     head = detail.orderBy(*order).limit(page * page_size)
@@ -320,11 +322,12 @@ def version_kpis(
     minor_lag: int = 0,
     day: date | str | None = None,
     as_of: date | str | None = None,
+    minor_rule: str = "text",
 ) -> DataFrame:
     """Auto-upgrade, major and minor compliance and extended-support gauges."""
     t = FleetTables.of(spark, root)
     a, d = resolve(as_of, day)
-    rows = _compliance(_rows(t, d, lifecycles=True, as_of=a), major_lag, minor_lag)
+    rows = _compliance(_rows(t, d, lifecycles=True, as_of=a), major_lag, minor_lag, minor_rule)
     counts = rows.agg(
         instance_count().alias("instances"),
         F.count_if(F.coalesce(F.col("autominorversionupgrade"), F.lit(False))).alias("auto_minor_count"),

@@ -173,3 +173,16 @@ def test_support_status_standalone_labels(spark):
     rows = [(None, None), ("2024-03-01", None), ("2024-02-01", "2025-01-01"), ("2024-02-01", None)]
     got = _one(spark, P.support_status("std", "ext", as_of, labels="standalone"), rows, "std string, ext string")
     assert got == ["No EOS Data", "Standard Support", "Extended Support", "End of Life"]
+
+
+def test_numeric_minor_rule(spark):
+    rows = [
+        ("8.0.mysql_aurora.3.9.0", "8.0.mysql_aurora.3.10.0"),
+        ("5.7.44-rds.20240408", "5.7.44"),
+        ("8.0.35", "8.0.36"),
+        ("8.0.36", None),
+    ]
+    got = _one(spark, V.minor_status("cur", "tgt", rule="numeric"), rows, "cur string, tgt string")
+    assert got == ["False", "True", "False", "True"]
+    got = _one(spark, V.strip_suffix("cur"), rows, "cur string, tgt string")
+    assert got == ["8.0.mysql_aurora.3.9.0", "5.7.44", "8.0.35", "8.0.36"]
