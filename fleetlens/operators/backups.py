@@ -48,7 +48,8 @@ def _newest_per_group(snapshots: DataFrame, keys: list[str]) -> DataFrame:
             *[F.col(c) for c in SNAPSHOT_FIELDS],
         )
     ).alias("best")
-    return snapshots.groupBy(*keys).agg(best).select(*keys, *[F.col(f"best.{c}").alias(c) for c in SNAPSHOT_FIELDS])
+    fields = [c for c in SNAPSHOT_FIELDS if c not in keys]
+    return snapshots.groupBy(*keys).agg(best).select(*keys, *[F.col(f"best.{c}").alias(c) for c in fields])
 
 
 def _instance_snapshot_fields(snapshots: DataFrame) -> DataFrame:
@@ -137,13 +138,16 @@ def latest_snapshots(
     first: date | None = None,
     last: date | None = None,
     partition_days: bool = False,
+    match_region: bool = False,
 ) -> DataFrame:
-    """Newest snapshot per (accountid, kind, owner, day) for both kinds."""
+    """Newest snapshot per (accountid, kind, owner, day) for both kinds; with
+    ``match_region`` per region as well (``snapshot_region``)."""
+    keys = ["accountid", "owner", "cday"] + (["snapshot_region"] if match_region else [])
     inst = _newest_per_group(
-        _instance_snapshot_fields(_window(instance_snapshots, first, last, partition_days)), ["accountid", "owner", "cday"]
+        _instance_snapshot_fields(_window(instance_snapshots, first, last, partition_days)), keys
     ).withColumn("kind", F.lit("instance"))
     clus = _newest_per_group(
-        _cluster_snapshot_fields(_window(cluster_snapshots, first, last, partition_days)), ["accountid", "owner", "cday"]
+        _cluster_snapshot_fields(_window(cluster_snapshots, first, last, partition_days)), keys
     ).withColumn("kind", F.lit("cluster"))
     return inst.unionByName(clus)
 
@@ -155,9 +159,12 @@ def with_backup(
     first: date | None = None,
     last: date | None = None,
     partition_days: bool = False,
+    match_region: bool = False,
 ) -> DataFrame:
     """Attach the chosen snapshot and the ``fresh`` flag to membership-joined
-    instance rows.
+    instance rows.  Snapshots are matched on account, owner and day - not on
+    region, so same-named instances in two regions share one - unless
+    ``match_region``.
 
     ``fresh`` is 1 when a snapshot exists and the collection day minus the
     snapshot's day (first 10 characters of each) is at most one calendar day;
@@ -170,8 +177,12 @@ def with_backup(
             "owner": F.coalesce(F.col("dbclusteridentifier"), F.col("dbinstanceidentifier")),
         }
     )
-    snaps = latest_snapshots(instance_snapshots, cluster_snapshots, first, last, partition_days)
-    joined = keyed.join(snaps, ["accountid", "kind", "owner", "cday"], "left")
+    snaps = latest_snapshots(instance_snapshots, cluster_snapshots, first, last, partition_days, match_region)
+    if match_region:
+        keyed = keyed.withColumn("snapshot_region", F.col("region"))
+        joined = keyed.join(snaps, ["accountid", "kind", "owner", "cday", "snapshot_region"], "left")
+    else:
+        joined = keyed.join(snaps, ["accountid", "kind", "owner", "cday"], "left")
     age = F.datediff(F.col("cday").try_cast("date"), F.substring("snapshotcreatetime", 1, 10).try_cast("date"))
     fresh = F.when(F.col("snapshot_id").isNotNull() & F.coalesce(age <= 1, F.lit(False)), F.lit(1)).otherwise(F.lit(0))
     return joined.withColumn("fresh", fresh).drop("kind", "owner")

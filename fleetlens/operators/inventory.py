@@ -78,6 +78,7 @@ def enrich_instances(
     engine_versions: DataFrame,
     major_versions: DataFrame | None = None,
     as_of: date | None = None,
+    same_day_membership: bool = False,
 ) -> DataFrame:
     """Instance rows x membership x catalog entries x organization rows.
 
@@ -85,10 +86,11 @@ def enrich_instances(
     ``current_major_version``, ``catalog_status`` (NULL without a catalog
     match), the latest N, N-1, N-2 majors and minors, and - when lifecycles
     are given - the four support dates and ``rds_support_status`` at
-    ``as_of``.  Repeats and join copies are kept.
+    ``as_of``.  Repeats and join copies are kept.  Membership ignores dates
+    unless ``same_day_membership``.
     """
     lookups = version_lookups(engine_versions, major_versions)
-    rows = with_cluster(instances, cluster_membership(clusters))
+    rows = with_cluster(instances, cluster_membership(clusters, by_day=same_day_membership))
     rows = rows.join(lookups["catalog"], ["engine", "engineversion"], "left")
     rows = with_account_name(rows, organization)
     rows = rows.join(lookups["majors"], "engine", "left")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 INSTANCE_KEY = ["accountid", "region", "dbinstanceidentifier"]
 
 
-def cluster_membership(clusters: DataFrame) -> DataFrame:
+def cluster_membership(clusters: DataFrame, by_day: bool = False) -> DataFrame:
     """Distinct (accountid, region, dbclusteridentifier, dbinstanceidentifier)
     over all collected history.
 
@@ -17,19 +17,23 @@ def cluster_membership(clusters: DataFrame) -> DataFrame:
     row.  The table grows with the number of clusters, not with days.
 
     ``clusters`` may also be a membership table published earlier (it has no
-    member list column); it is then used as it is.
+    member list column); it is then used as it is.  With ``by_day`` the
+    membership keeps the collection day (``cday``) so that an instance is
+    attached only to the clusters that listed it on the same day.
     """
     if "dbclustermembers" not in clusters.columns:
         return clusters.select("accountid", "region", "dbclusteridentifier", "dbinstanceidentifier")
+    day = [F.substring("collection_date", 1, 10).alias("cday")] if by_day else []
     return (
         clusters.select(
-            "accountid", "region", "dbclusteridentifier", F.explode("dbclustermembers").alias("member")
+            "accountid", "region", "dbclusteridentifier", *day, F.explode("dbclustermembers").alias("member")
         )
         .select(
             "accountid",
             "region",
             "dbclusteridentifier",
             F.col("member.dbinstanceidentifier").alias("dbinstanceidentifier"),
+            *(["cday"] if by_day else []),
         )
         .distinct()
     )
@@ -40,9 +44,13 @@ def with_cluster(instances: DataFrame, membership: DataFrame) -> DataFrame:
 
     The instance row's own ``dbclusteridentifier`` is replaced.  Spark picks
     the join strategy at run time: membership is broadcast while it is small
-    and shuffled on the instance key otherwise.
+    and shuffled on the instance key otherwise.  A day-keyed membership (see
+    ``cluster_membership(by_day=True)``) is matched on the collection day too.
     """
     base = instances.drop("dbclusteridentifier") if "dbclusteridentifier" in instances.columns else instances
+    if "cday" in membership.columns:
+        keyed = base.withColumn("cday", F.substring("collection_date", 1, 10))
+        return keyed.join(membership, INSTANCE_KEY + ["cday"], "left").drop("cday")
     return base.join(membership, INSTANCE_KEY, "left")
 
 

@@ -215,3 +215,43 @@ def test_adaptive_grain(spark):
     )
     got = [r[0] for r in df.select(F.to_date(O.adaptive_usage_date(date(2024, 2, 14)))).collect()]
     assert got == [date(2023, 11, 15), date(2023, 10, 1)]
+
+
+CLUSTER_RUNS = CLUSTERS + ", collection_date string"
+
+
+def test_membership_over_history_or_same_day(spark):
+    """Instance in cluster A one day and B the next: two rows on both days,
+    or one per day with same-day membership."""
+    from fleetlens.operators.membership import with_cluster
+
+    clusters = spark.createDataFrame(
+        [("a1", "r1", "A", [("i1",)], "2024-02-13 10:00:00"), ("a1", "r1", "B", [("i1",)], "2024-02-14 10:00:00")],
+        CLUSTER_RUNS,
+    )
+    instances = spark.createDataFrame(
+        [("a1", "r1", "i1", "2024-02-13 11:00:00"), ("a1", "r1", "i1", "2024-02-14 11:00:00")], INSTANCES
+    )
+    history = sorted((r.collection_date[:10], r.dbclusteridentifier) for r in with_cluster(instances, cluster_membership(clusters)).collect())
+    assert history == [("2024-02-13", "A"), ("2024-02-13", "B"), ("2024-02-14", "A"), ("2024-02-14", "B")]
+    same_day = with_cluster(instances, cluster_membership(clusters, by_day=True)).collect()
+    assert sorted((r.collection_date[:10], r.dbclusteridentifier) for r in same_day) == [("2024-02-13", "A"), ("2024-02-14", "B")]
+    assert "cday" not in with_cluster(instances, cluster_membership(clusters, by_day=True)).columns
+
+
+def test_snapshots_shared_across_regions_unless_matched(spark):
+    instances = spark.createDataFrame(
+        [("a1", "r1", "db", "2024-02-14 10:00:00"), ("a1", "r2", "db", "2024-02-14 10:00:00")], INSTANCES
+    ).withColumn("dbclusteridentifier", F.lit(None).cast("string"))
+    snaps = spark.createDataFrame(
+        [
+            _snap("a1", "db", "old-r1", "2024-02-13T01:00:00Z", "2024-02-14", region="r1"),
+            _snap("a1", "db", "new-r2", "2024-02-14T01:00:00Z", "2024-02-14", region="r2"),
+        ],
+        SNAPS,
+    )
+    csnaps = spark.createDataFrame([], CSNAPS)
+    shared = sorted((r.region, r.snapshot_id) for r in B.with_backup(instances, snaps, csnaps).collect())
+    assert shared == [("r1", "new-r2"), ("r2", "new-r2")]
+    matched = sorted((r.region, r.snapshot_id) for r in B.with_backup(instances, snaps, csnaps, match_region=True).collect())
+    assert matched == [("r1", "old-r1"), ("r2", "new-r2")]
