@@ -304,7 +304,12 @@ def version_compliance_page(
     page_size: int = 100,
     minor_rule: str = "text",
 ) -> DataFrame:
-    """One page of the compliance table in a fixed total order."""
+    """One page of the compliance table in a fixed total order.
+
+    The sort is a top-k of ``page * page_size`` rows (each task keeps that
+    many, then one task numbers them), so early pages are cheap and a page
+    deep into a very large day costs in proportion to its position.
+    """
     detail = version_compliance_detail(spark, root, major_lag, minor_lag, day, as_of, minor_rule)
     lead = ["accountid", "region", "dbinstanceidentifier"]
     order = [F.col(c).asc_nulls_last() for c in lead + [c for c in COMPLIANCE_COLUMNS if c not in lead]]
