@@ -23,7 +23,7 @@ VERSION = PLAIN | AURORA | RELEASE | SUFFIXED | JUNK
 
 
 def _int_or_zero(text: str) -> int:
-    return int(text) if re.fullmatch(r"[0-9]+", text) else 0
+    return int(text) if re.fullmatch(r"[+-]?[0-9]+", text) else 0
 
 
 def _field(text: str, n: int, sep: str = ".") -> str:
