@@ -273,15 +273,14 @@ def backup_storage_spend(spark: SparkSession, root: str, as_of: date | str | Non
     return lines.groupBy("usage_month", "region", "database_engine").agg(money(F.sum("cost")).alias("cost"))
 
 
-def usage_details(spark: SparkSession, root: str, as_of: date | str | None = None) -> DataFrame:
-    """Usage quantity and cost per month, account, engine, region, usage type
-    and the resources used that day (last 30 days only).
+def _daily_with_resources(t: FleetTables, a: date) -> DataFrame:
+    """Database-service lines of the last three usage months summed per day,
+    account, payer, engine, region and usage type, with the day's resource
+    list (last 30 days only) and the mapped account names.
 
     Lines are summed per day before the resource lists and account names are
     joined, so both joins see summary rows, not line items.
     """
-    t = FleetTables.of(spark, root)
-    a, _ = resolve(as_of)
     rds = O.recent_periods(t.billing_items, a).filter(F.col("line_item_product_code") == "AmazonRDS")
     window = O.usage_months(rds, a, 3)
     daily = window.groupBy(
@@ -298,7 +297,15 @@ def usage_details(spark: SparkSession, root: str, as_of: date | str | None = Non
     joined = daily.join(lists, ["linked_account_id", "usage_date", "region", "usage_type"], "left").join(
         names, "linked_account_id", "inner"
     )
-    return filter_scope(joined, t.scope, COST_COLUMNS).groupBy(
+    return filter_scope(joined, t.scope, COST_COLUMNS)
+
+
+def usage_details(spark: SparkSession, root: str, as_of: date | str | None = None) -> DataFrame:
+    """Usage quantity and cost per month, account, engine, region, usage type
+    and the resources used that day (last 30 days only)."""
+    t = FleetTables.of(spark, root)
+    a, _ = resolve(as_of)
+    return _daily_with_resources(t, a).groupBy(
         "usage_month",
         "payer",
         "account_id",
@@ -310,6 +317,36 @@ def usage_details(spark: SparkSession, root: str, as_of: date | str | None = Non
     ).agg(money(F.sum("quantity")).alias("quantity"), money(F.sum("cost")).alias("cost"))
 
 
+def extended_support_lines(spark: SparkSession, root: str, as_of: date | str | None = None) -> DataFrame:
+    """Extended-support charges per usage day, account, payer, engine, region,
+    resources and usage type over the last three months, newest first."""
+    t = FleetTables.of(spark, root)
+    a, _ = resolve(as_of)
+    lines = _daily_with_resources(t, a).filter(F.col("usage_type").contains("Extended"))
+    return (
+        lines.groupBy(
+            F.to_date("usage_date").alias("usage_day"),
+            "account_id",
+            "account_name",
+            "payer",
+            "database_engine",
+            "region",
+            "resource_ids",
+            F.col("usage_type").alias("line_item_usage_type"),
+        )
+        .agg(money(F.sum("cost")).alias("cost"))
+        .orderBy(F.col("usage_day").desc())
+    )
+
+
+def extended_support_by_period(spark: SparkSession, root: str, as_of: date | str | None = None) -> DataFrame:
+    """Extended-support charges per billing period over the recent periods."""
+    t = FleetTables.of(spark, root)
+    a, _ = resolve(as_of)
+    lines = _cost_lines(t, a).filter(F.col("line_item_usage_type").contains("Extended"))
+    return lines.groupBy("billing_period").agg(money(F.sum("cost")).alias("cost")).orderBy("billing_period")
+
+
 def instance_unit_costs(spark: SparkSession, root: str, as_of: date | str | None = None, keep_types: int = 2500) -> DataFrame:
     """Instance cost, cost per usage hour and vCPU size by instance type and
     billing month; only the ``keep_types`` costliest instance types are kept."""

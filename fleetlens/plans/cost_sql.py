@@ -307,3 +307,32 @@ SELECT usage_month, cost, days, daily_avg,
   daily_avg >= (min(daily_avg) OVER () + max(daily_avg) OVER ()) / 2 AS high
 FROM a ORDER BY usage_month DESC"""
 )
+
+EXTENDED_SUPPORT_BY_PERIOD_SQL = (
+    COST_LINES
+    + f"""
+SELECT billing_period, {_m('sum(cost)')} AS cost FROM lines WHERE line_item_usage_type LIKE '%Extended%'
+GROUP BY 1 ORDER BY 1"""
+)
+
+EXTENDED_SUPPORT_LINES_SQL = (
+    COST_LINES
+    + f""",
+lists AS (
+  SELECT line_item_usage_account_id AS acct, CAST(line_item_usage_start_date AS DATE) AS d,
+    product['region'] AS lregion, line_item_usage_type AS ut,
+    string_agg(DISTINCT line_item_resource_id, ', ' ORDER BY line_item_resource_id) AS resource_ids
+  FROM billing_items
+  WHERE line_item_product_code = 'AmazonRDS' AND {RECENT_PERIODS}
+    AND line_item_usage_start_date >= TIMESTAMPTZ '2024-11-01 00:00:00+00' AND line_item_resource_id <> ''
+  GROUP BY 1, 2, 3, 4
+)
+SELECT usage_day, account_id, account_name, payer, database_engine, region, l.resource_ids, line_item_usage_type,
+  {_m('sum(cost)')} AS cost
+FROM win LEFT JOIN lists l
+  ON l.acct = win.line_item_usage_account_id AND l.d = win.usage_day AND l.lregion = win.region
+ AND l.ut = win.line_item_usage_type
+WHERE line_item_usage_type LIKE '%Extended%'
+GROUP BY 1, 2, 3, 4, 5, 6, 7, 8
+ORDER BY usage_day DESC"""
+)

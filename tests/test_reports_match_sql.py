@@ -42,7 +42,7 @@ DATASETS = ["sf0.01", "odd"]
 
 
 def test_every_sql_has_a_job():
-    assert len(CASES) >= 71
+    assert len(CASES) >= 73
 
 
 @pytest.fixture(scope="module", params=DATASETS)
