@@ -44,7 +44,7 @@ def months_before(value: date | str, months: int) -> date:
 
 
 def default_day(as_of: date | str) -> date:
-    """The dashboard's default collection day: two days before ``as_of``."""
+    """The default report day: two days before ``as_of``."""
     return shift_days(as_of, -2)
 
 

@@ -1,7 +1,6 @@
 """Security, resilience and backup labels of an instance row.
 
-Each label follows the dashboard's own rule for NULL inputs, which differs by
-field: a NULL multi-AZ flag reads 'True', a NULL public flag reads 'False' but
+Each label has its own rule for NULL inputs, which differs by field: a NULL multi-AZ flag reads 'True', a NULL public flag reads 'False' but
 still counts as public, a NULL encryption flag is 'Unencrypted' but counts in
 neither total.
 """
@@ -82,16 +81,16 @@ def certificate_status(validtill: str | Column, as_of: date | str) -> Column:
     return F.when(certificate_active(validtill, as_of), F.lit("Active")).otherwise(F.lit("Expired"))
 
 
-#: Support-phase labels: those of the deployed inventory view, and those of
-#: its stand-alone variant, which tells "no end date known" apart.
+#: Support-phase labels: the default set, and the "standalone" set, which
+#: tells "no end date known" apart and calls ended support "End of Life".
 SUPPORT_LABELS = {
-    "deployed": ("Standard Support", "Standard Support", "Extended Support", "End of Extended Support"),
+    "default": ("Standard Support", "Standard Support", "Extended Support", "End of Extended Support"),
     "standalone": ("No EOS Data", "Standard Support", "Extended Support", "End of Life"),
 }
 
 
 def support_status(
-    standard_end: str | Column, extended_end: str | Column, as_of: date | str, labels: str = "deployed"
+    standard_end: str | Column, extended_end: str | Column, as_of: date | str, labels: str = "default"
 ) -> Column:
     """Support phase at ``as_of`` from 'yyyy-MM-dd' end dates.
 

@@ -115,7 +115,7 @@ def strip_suffix(version: str | Column) -> Column:
 def minor_status(current_version: str | Column, target: str | Column, rule: str = "text") -> Column:
     """'True' when the running version meets the target minor version.
 
-    ``rule="text"`` (the dashboard's rule) compares the sort texts of both
+    ``rule="text"`` (the default) compares the sort texts of both
     versions as text, a missing key counting as '0', so
     ``...aurora.3.9.0`` beats ``...aurora.3.10.0``.  ``rule="numeric"``
     compares numeric version keys of the versions without their dash suffix;
