@@ -1,8 +1,9 @@
 """Security, resilience and backup labels of an instance row.
 
-Each label has its own rule for NULL inputs, which differs by field: a NULL multi-AZ flag reads 'True', a NULL public flag reads 'False' but
-still counts as public, a NULL encryption flag is 'Unencrypted' but counts in
-neither total.
+Each label has its own rule for NULL inputs, which differs by field: a NULL
+multi-AZ flag reads 'True', a NULL public flag reads 'False' but still counts
+as public, a NULL encryption flag is 'Unencrypted' but counts in neither
+total.
 """
 
 from __future__ import annotations
