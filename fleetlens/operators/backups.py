@@ -281,6 +281,12 @@ def backup_view(
         latest_minor_versions(engine_versions).withColumnRenamed("majorengineversion", "current_major_version")
     )
     rows = rows.join(majors, "engine", "left").join(minors, ["engine", "current_major_version"], "left")
+    return backup_view_columns(rows)
+
+
+def backup_view_columns(rows: DataFrame) -> DataFrame:
+    """The backup view's columns from enriched rows that carry the chosen
+    snapshot (see :func:`with_backup`)."""
     return rows.select(
         *BACKUP_VIEW_COLUMNS,
         "current_major_version",

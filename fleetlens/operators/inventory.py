@@ -131,6 +131,11 @@ def inventory_view(
     """Every instance collection with cluster, account name, latest three
     majors and minors, version status and support status and dates."""
     rows = enrich_instances(instances, clusters, organization, engine_versions, major_versions, as_of)
+    return inventory_view_columns(rows)
+
+
+def inventory_view_columns(rows: DataFrame) -> DataFrame:
+    """The inventory view's columns from enriched rows (with lifecycles)."""
     return rows.select(
         *INSTANCE_ATTRIBUTES,
         "accountname",

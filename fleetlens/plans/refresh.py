@@ -12,12 +12,13 @@ import uuid
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.operators import backups as B
 from fleetlens.operators import costs as O
-from fleetlens.operators.inventory import enrich_instances, inventory_view
+from fleetlens.operators.inventory import enrich_instances, inventory_view_columns
 from fleetlens.operators.maintenance import maintenance_view_columns, with_maintenance
 from fleetlens.operators.membership import cluster_membership
 from fleetlens.operators.tags import tags_view
@@ -48,24 +49,36 @@ DATASETS = {
 
 
 def build_views(t: FleetTables, as_of: date) -> dict[str, DataFrame]:
-    """The eight curated views as lazy DataFrames."""
-    rows = enrich_instances(t.instances, t.membership_source, t.organization, t.engine_versions)
+    """The eight curated views as lazy DataFrames.
+
+    The three instance views share one set of enriched instance rows (cluster,
+    account name, catalog, latest versions, support), persisted so that the
+    instance history is scanned and joined once per refresh; call
+    :func:`release` when the views are written.
+    """
+    base = enrich_instances(
+        t.instances, t.membership_source, t.organization, t.engine_versions, t.major_versions, as_of
+    ).persist(StorageLevel.MEMORY_AND_DISK)
     return {
-        "inventory": inventory_view(
-            t.instances, t.membership_source, t.organization, t.engine_versions, t.major_versions, as_of
-        ),
-        "backups": B.backup_view(
-            t.instances, t.membership_source, t.instance_snapshots, t.cluster_snapshots, t.organization, t.engine_versions
-        ),
-        "maintenance": with_maintenance(rows, t.maintenance_actions).select(*maintenance_view_columns()),
+        "inventory": inventory_view_columns(base),
+        "backups": B.backup_view_columns(B.with_backup(base, t.instance_snapshots, t.cluster_snapshots)),
+        "maintenance": with_maintenance(base, t.maintenance_actions).select(*maintenance_view_columns()),
         "tags": tags_view(t.instances),
         "io_optimization": O.io_optimization(t.billing_items, t.clusters, t.instances, as_of),
         "resource_usage": O.resource_usage(t.billing_items, as_of),
         "billing_summary": O.billing_summary(t.billing_items, as_of),
         "cost_summary": O.cost_summary(t.billing_items, t.account_map, as_of),
+        "_shared_rows": base,
     }
 
 
+def release(views: dict[str, DataFrame]) -> None:
+    """Drop the persisted rows shared by the instance views."""
+    shared = views.get("_shared_rows")
+    if shared is not None:
+        shared.unpersist()
+
+
 def publish_membership(spark: SparkSession, root: str, path: str) -> str:
     """Write cluster membership (derived from all cluster history) as a table.
 
@@ -79,7 +92,8 @@ def publish_membership(spark: SparkSession, root: str, path: str) -> str:
 
 def register_views(views: dict[str, DataFrame]) -> None:
     for key, df in views.items():
-        df.createOrReplaceTempView(VIEW_NAMES[key])
+        if key in VIEW_NAMES:
+            df.createOrReplaceTempView(VIEW_NAMES[key])
 
 
 def write_dataset(df: DataFrame, path: str, partitions: list[str]) -> None:
@@ -121,7 +135,12 @@ def fleet_refresh(spark: SparkSession, root: str, out_root: str | None = None, a
     views = build_views(t, a)
     register_views(views)
     target = out_root or f"{scratch_root(spark)}/fleet-refresh-{uuid.uuid4().hex}"
-    paths = publish(views, target)
+    try:
+        # fill the shared rows once, before the concurrent writes read them
+        views["_shared_rows"].count()
+        paths = publish(views, target)
+    finally:
+        release(views)
     counts = [
         spark.read.parquet(path).groupBy().count().select(F.lit(name).alias("dataset"), F.lit(path).alias("path"), F.col("count").alias("rows"))
         for name, path in paths.items()
