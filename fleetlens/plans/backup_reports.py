@@ -47,19 +47,23 @@ def _avg_fresh() -> F.Column:
 
 
 def latest_instance_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """Newest instance snapshot per account, instance name and collection day."""
     return B.latest_instance_snapshot(FleetTables.of(spark, root).instance_snapshots)
 
 
 def latest_cluster_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """Newest cluster snapshot per account, cluster and collection day."""
     return B.latest_cluster_snapshot(FleetTables.of(spark, root).cluster_snapshots)
 
 
 def instance_backup_freshness(spark: SparkSession, root: str) -> DataFrame:
+    """Every instance collection with its newest same-day backup and whether it is at most a day old."""
     t = FleetTables.of(spark, root)
     return B.instance_backup_freshness(t.instances, t.membership_source, t.instance_snapshots, t.cluster_snapshots)
 
 
 def backup_view(spark: SparkSession, root: str) -> DataFrame:
+    """Every instance collection with its newest same-day snapshot and the version columns."""
     t = FleetTables.of(spark, root)
     return B.backup_view(
         t.instances, t.membership_source, t.instance_snapshots, t.cluster_snapshots, t.organization, t.engine_versions
@@ -85,6 +89,7 @@ def backup_kpis(spark: SparkSession, root: str, day: date | str | None = None, a
 def backup_coverage_by_account_region(
     spark: SparkSession, root: str, day: date | str | None = None, as_of: date | str | None = None
 ) -> DataFrame:
+    """Average fresh-backup coverage per account name and region on one day."""
     t = FleetTables.of(spark, root)
     _, d = resolve(as_of, day)
     return (
@@ -96,6 +101,7 @@ def backup_coverage_by_account_region(
 
 
 def backup_coverage_by_engine(spark: SparkSession, root: str, day: date | str | None = None, as_of: date | str | None = None) -> DataFrame:
+    """Average fresh-backup coverage per engine on one day."""
     t = FleetTables.of(spark, root)
     _, d = resolve(as_of, day)
     return (

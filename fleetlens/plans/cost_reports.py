@@ -54,24 +54,28 @@ def billing_ingest(spark: SparkSession, root: str, as_of: date | str | None = No
 
 
 def resource_usage_view(spark: SparkSession, root: str, as_of: date | str | None = None) -> DataFrame:
+    """Daily usage and cost per billed resource over the last 30 days."""
     t = FleetTables.of(spark, root)
     a, _ = resolve(as_of)
     return O.resource_usage(t.billing_items, a)
 
 
 def billing_summary_view(spark: SparkSession, root: str, as_of: date | str | None = None) -> DataFrame:
+    """All-product billing summary of the recent billing periods at adaptive grain."""
     t = FleetTables.of(spark, root)
     a, _ = resolve(as_of)
     return O.billing_summary(t.billing_items, a)
 
 
 def cost_summary_view(spark: SparkSession, root: str, as_of: date | str | None = None) -> DataFrame:
+    """Database-service rows of the billing summary with account names and the resources used that day."""
     t = FleetTables.of(spark, root)
     a, _ = resolve(as_of)
     return O.cost_summary(t.billing_items, t.account_map, a)
 
 
 def usage_type_categories(spark: SparkSession, root: str) -> DataFrame:
+    """Cost category of each billed usage type and the kind and name of each billed resource."""
     return O.usage_type_categories(FleetTables.of(spark, root).billing_items)
 
 
@@ -95,6 +99,7 @@ def amortized_spend(spark: SparkSession, root: str, as_of: date | str | None = N
 
 
 def purchase_option_mix(spark: SparkSession, root: str, as_of: date | str | None = None) -> DataFrame:
+    """Spend and running usage per billing period, purchase option and charge category."""
     t = FleetTables.of(spark, root)
     a, _ = resolve(as_of)
     return _recent_lines(t, a).groupBy(
@@ -203,6 +208,7 @@ def top_spender(spark: SparkSession, root: str, by: str = "region", as_of: date
 
 
 def monthly_spend(spark: SparkSession, root: str, by: str = "engine", as_of: date | str | None = None) -> DataFrame:
+    """Unblended database cost per usage month over the last three months by engine, payer, account or region."""
     column = SPEND_GROUPS[by]
     t = FleetTables.of(spark, root)
     a, _ = resolve(as_of)
@@ -258,6 +264,7 @@ def spend_movers(spark: SparkSession, root: str, as_of: date | str | None = None
 
 
 def extended_support_spend(spark: SparkSession, root: str, as_of: date | str | None = None) -> DataFrame:
+    """Extended-support charges and usage per usage month, engine, payer and account over the last three months."""
     t = FleetTables.of(spark, root)
     a, _ = resolve(as_of)
     lines = _window_lines(t, a).filter(F.col("line_item_usage_type").contains("Extended"))
@@ -267,6 +274,7 @@ def extended_support_spend(spark: SparkSession, root: str, as_of: date | str | N
 
 
 def backup_storage_spend(spark: SparkSession, root: str, as_of: date | str | None = None) -> DataFrame:
+    """Backup storage charges per usage month, region and engine over the last three months."""
     t = FleetTables.of(spark, root)
     a, _ = resolve(as_of)
     lines = _window_lines(t, a).filter(F.col("line_item_usage_type").contains("Backup"))
@@ -366,6 +374,7 @@ def instance_unit_costs(spark: SparkSession, root: str, as_of: date | str | None
 
 
 def top_usage_types(spark: SparkSession, root: str, as_of: date | str | None = None) -> DataFrame:
+    """Database cost per usage type over the last 30 days, costliest first."""
     t = FleetTables.of(spark, root)
     a, _ = resolve(as_of)
     lines = O.usage_days(_cost_lines(t, a), shift_days(a, -29), a)
@@ -388,6 +397,7 @@ def cost_dimension(dimension: str) -> Column:
 
 
 def daily_amortized_spend(spark: SparkSession, root: str, dimension: str = "account", as_of: date | str | None = None) -> DataFrame:
+    """Amortized database cost per day over the last 30 days by account, region, engine or class."""
     t = FleetTables.of(spark, root)
     a, _ = resolve(as_of)
     lines = O.usage_days(_cost_lines(t, a), shift_days(a, -29), a)

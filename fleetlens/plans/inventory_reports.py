@@ -74,26 +74,32 @@ def scoped(t: FleetTables, rows: DataFrame) -> DataFrame:
 
 
 def latest_major_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Newest, second and third newest available major version per engine."""
     return catalog_ops.latest_major_versions(FleetTables.of(spark, root).engine_versions)
 
 
 def latest_minor_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Newest, second and third newest version per engine and major version."""
     return catalog_ops.latest_minor_versions(FleetTables.of(spark, root).engine_versions)
 
 
 def support_lifecycle_dates(spark: SparkSession, root: str) -> DataFrame:
+    """Standard and extended support start and end dates per engine and major version."""
     return catalog_ops.support_lifecycle_dates(FleetTables.of(spark, root).major_versions)
 
 
 def engine_version_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Text sort key and numeric version number of every catalog version."""
     return catalog_ops.engine_version_keys(FleetTables.of(spark, root).engine_versions)
 
 
 def cluster_membership(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct cluster membership of instances over all collected history."""
     return build_cluster_membership(FleetTables.of(spark, root).membership_source)
 
 
 def cluster_instance_map(spark: SparkSession, root: str) -> DataFrame:
+    """Clusters with the instances that name them, with lower-cased resource ids for matching billing lines."""
     t = FleetTables.of(spark, root)
     return build_cluster_instance_map(t.clusters, t.instances)
 
@@ -111,6 +117,7 @@ def inventory_day_rows(spark: SparkSession, root: str, day: date | str | None =
 
 
 def inventory_view(spark: SparkSession, root: str, as_of: date | str | None = None) -> DataFrame:
+    """Every instance collection with cluster, account name, latest versions, version status and support phase."""
     t = FleetTables.of(spark, root)
     a, _ = resolve(as_of)
     return scoped(
@@ -126,10 +133,12 @@ def maintenance_view(spark: SparkSession, root: str) -> DataFrame:
 
 
 def tags_view(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct instance, ARN and 'key:value' tag over all collected history."""
     return build_tags_view(FleetTables.of(spark, root).instances)
 
 
 def instance_support_status(spark: SparkSession, root: str, day: date | str | None = None, as_of: date | str | None = None) -> DataFrame:
+    """Support phase and end dates of every instance collected on one day, judged at as_of."""
     t = FleetTables.of(spark, root)
     a, d = resolve(as_of, day)
     return support_status_rows(t.instances, t.engine_versions, t.major_versions, d, a)
@@ -152,6 +161,7 @@ def fleet_kpis(spark: SparkSession, root: str, day: date | str | None = None, as
 
 
 def instances_by_account_region(spark: SparkSession, root: str, day: date | str | None = None, as_of: date | str | None = None) -> DataFrame:
+    """Distinct instances per account name and region on one day, largest first."""
     t = FleetTables.of(spark, root)
     _, d = resolve(as_of, day)
     return (
@@ -163,6 +173,7 @@ def instances_by_account_region(spark: SparkSession, root: str, day: date | str
 
 
 def instances_by_account_engine(spark: SparkSession, root: str, day: date | str | None = None, as_of: date | str | None = None) -> DataFrame:
+    """Distinct instances per account name and engine on one day."""
     t = FleetTables.of(spark, root)
     _, d = resolve(as_of, day)
     return _rows(t, d).groupBy("accountname", "engine").agg(instance_count().alias("instances"))
@@ -188,6 +199,7 @@ def fleet_distribution(
 
 
 def engine_mix(spark: SparkSession, root: str, day: date | str | None = None, as_of: date | str | None = None) -> DataFrame:
+    """Inventory rows per engine on one day, engines in descending order."""
     t = FleetTables.of(spark, root)
     _, d = resolve(as_of, day)
     return _rows(t, d).groupBy("engine").agg(F.count(F.lit(1)).alias("row_count")).orderBy(F.col("engine").desc())
@@ -432,6 +444,7 @@ def security_kpis(spark: SparkSession, root: str, day: date | str | None = None,
 
 
 def certificate_status_detail(spark: SparkSession, root: str, day: date | str | None = None, as_of: date | str | None = None) -> DataFrame:
+    """Per instance on one day: certificate expiry text and whether it is still active at as_of."""
     t = FleetTables.of(spark, root)
     a, d = resolve(as_of, day)
     validtill = F.col("certificatedetails.validtill")
@@ -455,6 +468,8 @@ def certificate_status_detail(spark: SparkSession, root: str, day: date | str |
 
 
 def resilience_config_detail(spark: SparkSession, root: str, day: date | str | None = None, as_of: date | str | None = None) -> DataFrame:
+    """Per instance on one day: multi-AZ, storage autoscaling, maintenance window, insights mode
+    and public access labels."""
     t = FleetTables.of(spark, root)
     _, d = resolve(as_of, day)
     return (
@@ -478,6 +493,7 @@ def resilience_config_detail(spark: SparkSession, root: str, day: date | str | N
 
 
 def encryption_by_engine(spark: SparkSession, root: str, day: date | str | None = None, as_of: date | str | None = None) -> DataFrame:
+    """Rows with a known storage-encryption flag per engine and encryption label on one day."""
     t = FleetTables.of(spark, root)
     _, d = resolve(as_of, day)
     return (
@@ -488,6 +504,8 @@ def encryption_by_engine(spark: SparkSession, root: str, day: date | str | None
 
 
 def auto_backup_by_engine(spark: SparkSession, root: str, day: date | str | None = None, as_of: date | str | None = None) -> DataFrame:
+    """Per engine on one day: rows with automated backups enabled and disabled, distinct instances
+    and the enabled share."""
     t = FleetTables.of(spark, root)
     _, d = resolve(as_of, day)
     retention = F.col("backupretentionperiod")
@@ -500,6 +518,7 @@ def auto_backup_by_engine(spark: SparkSession, root: str, day: date | str | None
 
 
 def auto_backup_status_14d(spark: SparkSession, root: str, as_of: date | str | None = None) -> DataFrame:
+    """Distinct instances per engine and automated-backup status over the last 14 days."""
     t = FleetTables.of(spark, root)
     a, _ = resolve(as_of)
     return (
