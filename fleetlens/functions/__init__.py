@@ -1,0 +1 @@
+"""Column expressions: dates, version keys, posture labels, cost rules, keys."""

@@ -1,0 +1 @@
+"""DataFrame building blocks of the curated views."""

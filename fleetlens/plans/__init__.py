@@ -1,0 +1 @@
+"""Report, view, collection and refresh jobs taking (spark, root)."""

@@ -1,0 +1 @@
+"""Input tables, declared schemas and readers/writers of delivered files."""

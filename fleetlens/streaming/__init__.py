@@ -1,0 +1 @@
+"""Continuous ingestion of landing inventory files."""
