@@ -60,3 +60,44 @@ def test_version_keys_match_the_rules(spark, versions):
     for row in got:
         assert row.t == expected_sort_text(row.v), row.v
         assert row.n == expected_number(row.v), row.v
+
+
+MAJOR = st.sampled_from(["", "5.7", "8.0", "8.4", "10", "10.11", "11.4", "15", "16", "17", "16.", "x", "15.00", "16.00"]) | NUM
+
+
+def _int_or_none(text: str) -> int | None:
+    return int(text) if re.fullmatch(r"[+-]?[0-9]+", text) else None
+
+
+def expected_major_status(cur: str | None, tgt: str | None) -> str:
+    if not tgt or not cur:
+        return "True"
+    if "." in cur:
+        parts = [_int_or_none(_field(v, i)) for v in (cur, tgt) for i in (1, 2)]
+        if None in parts:
+            return "False"
+        return "True" if parts[0] * 100 + parts[1] >= parts[2] * 100 + parts[3] else "False"
+    c, t = _int_or_none(cur), _int_or_none(tgt)
+    if c is None or t is None:
+        return "False"
+    return "True" if c >= t else "False"
+
+
+def expected_minor_status(cur: str | None, tgt: str | None) -> str:
+    key_cur = expected_sort_text(cur) if cur is not None else "0"
+    key_tgt = expected_sort_text(tgt) if tgt is not None else "0"
+    return "True" if key_cur.encode() >= key_tgt.encode() else "False"
+
+
+@settings(max_examples=2, deadline=None, suppress_health_check=list(HealthCheck))
+@given(
+    st.lists(st.tuples(MAJOR | st.none(), MAJOR | st.none()), min_size=150, max_size=150),
+    st.lists(st.tuples(VERSION | st.none(), VERSION | st.none()), min_size=150, max_size=150),
+)
+def test_compliance_verdicts_match_the_rules(spark, majors, minors):
+    df = spark.createDataFrame(majors, "cur string, tgt string")
+    for row in df.select("cur", "tgt", V.major_status("cur", "tgt").alias("s")).collect():
+        assert row.s == expected_major_status(row.cur, row.tgt), (row.cur, row.tgt)
+    df = spark.createDataFrame(minors, "cur string, tgt string")
+    for row in df.select("cur", "tgt", V.minor_status("cur", "tgt").alias("s")).collect():
+        assert row.s == expected_minor_status(row.cur, row.tgt), (row.cur, row.tgt)
