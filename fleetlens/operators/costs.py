@@ -213,10 +213,11 @@ def resource_count(exact: bool) -> Column:
     return F.approx_count_distinct("line_item_resource_id", RESOURCE_COUNT_RSD)
 
 
-def summary_measures(exact_resource_count: bool = True) -> list[Column]:
-    resources = resource_count(exact_resource_count)
-    return [
-        resources.alias("resource_id_count"),
+def summary_measures(exact_resource_count: bool = True, with_resource_count: bool = True) -> list[Column]:
+    """The billing summary's measures; the resource count can be left out
+    where nothing reads it."""
+    counted = [resource_count(exact_resource_count).alias("resource_id_count")] if with_resource_count else []
+    return counted + [
         money(F.sum(C.running_usage_amount())).alias("usage_quantity"),
         money(F.sum("line_item_unblended_cost")).alias("unblended_cost"),
         money(F.sum(C.amortized_cost())).alias("amortized_cost"),
@@ -301,7 +302,7 @@ def cost_summary(billing: DataFrame, account_map: DataFrame, as_of: date | str)
     row per summary group rather than per line item.
     """
     rds = recent_periods(billing, as_of).filter(F.col("line_item_product_code") == "AmazonRDS")
-    summary = rds.groupBy(*summary_dimensions(as_of)).agg(*summary_measures()[1:])
+    summary = rds.groupBy(*summary_dimensions(as_of)).agg(*summary_measures(with_resource_count=False))
     names = account_map.select(F.col("account_id").alias("linked_account_id"), "account_id", "account_name")
     lists = resource_lists(rds, as_of)
     joined = summary.join(names, "linked_account_id", "inner").join(
