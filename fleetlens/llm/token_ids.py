@@ -12,13 +12,14 @@ import os
 import re
 import unicodedata
 from collections.abc import Callable
+from itertools import chain, filterfalse
 
 import regex
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 #: Chunks and words remembered per Python worker; beyond it the memory starts anew.
-REMEMBERED = 700_000
+REMEMBERED = 1_200_000
 
 #: Texts with other characters are cut into words by the tokenizers library
 #: itself, whose Unicode tables can be newer or older than Python's.
@@ -26,6 +27,9 @@ _USUAL = re.compile(
     r"[\x00-\x1b\x20-įĲ-ԯḀ-ỿ‐-⁯℀-⯿　-鿿가-힣]*"
 )
 
+#: str.split() takes these for white space, the tokenizer does not.
+_SEPARATORS = re.compile(r"[\x1c-\x1f]")
+
 #: Encodes words, given in the vocabulary's letters, as little-endian unsigned 32-bit ids.
 WordEncoder = Callable[[list[str]], list[bytes]]
 
@@ -72,7 +76,7 @@ class TextEncoder:
             parts = self.split_special.split(text)
             if len(parts) > 1:
                 return [w for p in parts if p for w in ([p] if p in self.special else self.chunks(p))]
-        if _USUAL.fullmatch(text):
+        if text.isascii() and not _SEPARATORS.search(text) or _USUAL.fullmatch(text):
             # letters are lower-cased one by one, without the rule for a final sigma
             return unicodedata.normalize("NFC", text).replace("Σ", "σ").lower().split()
         normal = self.library.normalizer.normalize_str(text)
@@ -85,10 +89,10 @@ class TextEncoder:
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text; a null text has none."""
         split = [self.chunks(text) if text else [] for text in texts]
-        new = set().union(*split).difference(self.known)
+        new = set(filterfalse(self.known.__contains__, chain.from_iterable(split)))
         if len(self.known) + len(new) > REMEMBERED:
             self.known = dict(self.special)
-            new = set().union(*split).difference(self.known)
+            new = set(chain.from_iterable(split)).difference(self.known)
         self.learn(new)
         return [b"".join(map(self.known.__getitem__, chunks)) for chunks in split]
 
@@ -111,10 +115,11 @@ def library_encoder(tokenizer: str) -> TextEncoder:
     """The worker's encoder that leaves words to the tokenizers library."""
     key = ("library", hash(tokenizer))
     if key not in _encoders:
-        model = Tokenizer.from_str(tokenizer).model
+        library = Tokenizer.from_str(tokenizer)
+        model, stored = library.model, [i.to_bytes(4, "little") for i in range(library.get_vocab_size())]
 
         def encode_words(words: list[str]) -> list[bytes]:
-            return [b"".join(t.id.to_bytes(4, "little") for t in model.tokenize(w)) for w in words]
+            return [b"".join([stored[t.id] for t in model.tokenize(w)]) for w in words]
 
         _encoders[key] = TextEncoder(tokenizer, encode_words)
     return _encoders[key]

@@ -35,18 +35,19 @@ def pack_ids(ids: np.ndarray) -> bytes:
     if not count:
         return np.zeros(3, dtype="<u4").tobytes()
     # the last block is filled up with its own last id, which costs no bits
-    filled = np.pad(ids.astype(np.int64), (0, count * BLOCK - len(ids)), mode="edge").reshape(count, BLOCK)
+    filled = np.pad(ids.astype("<u4"), (0, count * BLOCK - len(ids)), mode="edge").reshape(count, BLOCK)
     least = filled.min(axis=1)
     apart = filled - least[:, None]
-    bits = np.frexp(apart.astype(np.float64))[1]
-    widths = np.sort(bits, axis=1)[:, WIDTH_AT]
+    bits = np.frexp(apart.astype(np.float32 if apart.max() < 1 << 24 else np.float64))[1].astype(np.uint8)
+    widths = np.partition(bits, WIDTH_AT, axis=1)[:, WIDTH_AT].astype(np.int64)
     patched = np.flatnonzero((bits > widths[:, None]).ravel())
     starts = np.append(0, np.cumsum(widths * (BLOCK // 8)))
     packed = np.zeros(starts[-1], dtype=np.uint8)
     for width in np.unique(widths[widths > 0]):
         rows = np.flatnonzero(widths == width)
-        ones = (apart[rows][:, :, None] >> np.arange(width)) & 1
-        coded = np.packbits(ones.astype(np.uint8).reshape(len(rows), -1), axis=1, bitorder="little")
+        each = apart[rows].view(np.uint8).reshape(len(rows), BLOCK, 4)
+        ones = np.unpackbits(each, axis=2, count=int(width), bitorder="little")
+        coded = np.packbits(ones.reshape(len(rows), -1), axis=1, bitorder="little")
         packed[starts[rows][:, None] + np.arange(coded.shape[1])] = coded
     return b"".join((
         np.array([len(ids), count, len(patched)], dtype="<u4").tobytes(),
@@ -76,7 +77,9 @@ def unpack_ids(segment: bytes) -> np.ndarray:
         rows = np.flatnonzero(widths == width)
         coded = packed[starts[rows][:, None] + np.arange(width * BLOCK // 8)]
         ones = np.unpackbits(coded, axis=1, bitorder="little").reshape(len(rows), BLOCK, width)
-        apart[rows] = ones @ (1 << np.arange(width, dtype=np.int64))
+        each = np.zeros((len(rows), BLOCK, 4), dtype=np.uint8)
+        each[:, :, : -(-width // 8)] = np.packbits(ones, axis=2, bitorder="little")
+        apart[rows] = each.view("<u4")[:, :, 0]
     apart.ravel()[patched] = apart_there
     return (apart + least[:, None]).ravel()[:size].astype("<u4")
 
