@@ -32,14 +32,14 @@ def major_rank_keys(major: str | Column) -> tuple[Column, Column]:
     return int_field(major, 1), int_field_or_zero(major, 2)
 
 
-_THREE_PARTS = r"^(\d+)\.(\d+)\.(\d+)"
+_LEADING_PARTS = r"^(\d+)(?:\.(\d+))?(?:\.(\d+))?"
 
 
 def minor_rank_keys(version: str | Column) -> tuple[Column, Column, Column]:
-    """Three leading integers of a version that starts digits.digits.digits, else 0."""
+    """Up to three leading integers of a version, 0 for those it lacks: 13.15 ranks above 13.9."""
     v = _col(version)
     return tuple(
-        F.coalesce(F.regexp_extract(v, _THREE_PARTS, i).try_cast("long"), F.lit(0).cast("long"))
+        F.coalesce(F.regexp_extract(v, _LEADING_PARTS, i).try_cast("long"), F.lit(0).cast("long"))
         for i in (1, 2, 3)
     )
 

@@ -355,9 +355,9 @@ def extended_support_by_period(spark: SparkSession, root: str, as_of: date | str
     return lines.groupBy("billing_period").agg(money(F.sum("cost")).alias("cost")).orderBy("billing_period")
 
 
-def instance_unit_costs(spark: SparkSession, root: str, as_of: date | str | None = None, keep_types: int = 2500) -> DataFrame:
+def instance_unit_costs(spark: SparkSession, root: str, as_of: date | str | None = None, keep_types: int | None = 2500) -> DataFrame:
     """Instance cost, cost per usage hour and vCPU size by instance type and
-    billing month; only the ``keep_types`` costliest instance types are kept."""
+    billing month; only the ``keep_types`` costliest instance types are kept, all if it is None."""
     t = FleetTables.of(spark, root)
     a, _ = resolve(as_of)
     lines = _window_lines(t, a).filter(F.col("line_item_usage_type").contains("InstanceUsage"))
@@ -366,9 +366,10 @@ def instance_unit_costs(spark: SparkSession, root: str, as_of: date | str | None
         money(F.sum(C.running_usage_amount())).alias("quantity"),
         F.avg(C.instance_vcpus().cast("double")).alias("avg_vcpus"),
     )
-    per_type = rows.groupBy("product_instance_type").agg(F.sum("cost").alias("type_cost"))
-    kept = per_type.orderBy(F.col("type_cost").desc(), F.col("product_instance_type").asc_nulls_last()).limit(keep_types)
-    rows = rows.join(F.broadcast(kept.select("product_instance_type")), rows["product_instance_type"].eqNullSafe(kept["product_instance_type"]), "left_semi")
+    if keep_types is not None:
+        per_type = rows.groupBy("product_instance_type").agg(F.sum("cost").alias("type_cost"))
+        kept = per_type.orderBy(F.col("type_cost").desc(), F.col("product_instance_type").asc_nulls_last()).limit(keep_types)
+        rows = rows.join(F.broadcast(kept.select("product_instance_type")), rows["product_instance_type"].eqNullSafe(kept["product_instance_type"]), "left_semi")
     cost_per_hour = F.when(F.col("quantity") != 0, F.try_divide(F.col("cost").cast("double"), F.col("quantity").cast("double")))
     return rows.select("product_instance_type", "billing_period", "cost", "quantity", cost_per_hour.alias("cost_per_hour"), "avg_vcpus")
 

@@ -97,9 +97,9 @@ def register_views(views: dict[str, DataFrame]) -> None:
 
 
 def write_dataset(df: DataFrame, path: str, partitions: list[str]) -> None:
-    """Overwrite one dataset; rows are clustered by their partition folders so
-    each folder gets few, large files."""
-    writer = (df.repartition(*partitions) if partitions else df).write.mode("overwrite")
+    """Overwrite one dataset; rows are clustered by their partition folders,
+    and a large folder is written by several tasks."""
+    writer = (df.hint("rebalance", *partitions) if partitions else df).write.mode("overwrite")
     if partitions:
         writer = writer.partitionBy(*partitions)
     writer.parquet(path)

@@ -54,7 +54,7 @@ def write_snapshots(
     columns = [F.col(name.lower()).cast(dtype).alias(name) for name, dtype in fields if name not in partitions]
     (
         rows.select(*columns, *partitions)
-        .repartition(*partitions)
+        .hint("rebalance", *partitions)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partitions)
@@ -62,18 +62,21 @@ def write_snapshots(
     )
 
 
-def infer_snapshots(spark: SparkSession, path: str, partitions: list[str] = SNAPSHOT_PARTITIONS, sampling_ratio: float = 1.0) -> DataFrame:
+def infer_snapshots(spark: SparkSession, path: str, partitions: list[str] = SNAPSHOT_PARTITIONS) -> DataFrame:
     """Unify snapshot files whose keys drift between collection days.
 
-    Schema inference runs distributed over the files (``sampling_ratio`` of
-    the lines) and takes the union of all keys; partition folders are found
+    Schema inference runs distributed over all lines and takes the union of all keys; partition folders are found
     and read as text.  Keys that differ only by case are merged into one
     lower-case column, first non-NULL wins.
     """
-    inferred = spark.read.option("samplingRatio", sampling_ratio).json(path).schema
+    # a session of its own tells keys apart by case and leaves the caller's settings alone
+    own = spark.newSession()
+    own.conf.set("spark.sql.caseSensitive", "true")
+    own.conf.set("spark.sql.session.timeZone", spark.conf.get("spark.sql.session.timeZone"))
+    inferred = own.read.json(path).schema
     fields = [f for f in inferred.fields if f.name not in partitions]
     schema = T.StructType(fields + [T.StructField(p, T.StringType()) for p in partitions])
-    raw = spark.read.schema(schema).json(path)
+    raw = own.read.schema(schema).json(path)
     groups: dict[str, list[T.StructField]] = {}
     for f in raw.schema.fields:
         groups.setdefault(f.name.lower(), []).append(f)

@@ -58,13 +58,8 @@ def expected_kind_and_name(r: str) -> tuple[str, str]:
         kind = "instance"
     else:
         kind = "unknown"
-    name = r
-    if _like(r, "arn:aws:rds:%:cluster:%") and not _like(r, "arn:aws:rds:%:cluster-snapshot:%"):
-        m = re.search(r"arn:aws:rds:[^:]+:[^:]+:cluster:(.+)", r)
-        name = m.group(1) if m else ""
-    elif _like(r, "arn:aws:rds:%:db:%"):
-        m = re.search(r"arn:aws:rds:[^:]+:[^:]+:db:(.+)", r)
-        name = m.group(1) if m else ""
+    marker = {"cluster": ":cluster:", "instance": ":db:"}.get(kind)
+    name = r.split(marker, 1)[1] if marker else r
     return kind, name
 
 

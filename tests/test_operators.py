@@ -255,3 +255,9 @@ def test_snapshots_shared_across_regions_unless_matched(spark):
     assert shared == [("r1", "new-r2"), ("r2", "new-r2")]
     matched = sorted((r.region, r.snapshot_id) for r in B.with_backup(instances, snaps, csnaps, match_region=True).collect())
     assert matched == [("r1", "old-r1"), ("r2", "new-r2")]
+
+
+def test_two_part_minor_versions_rank_by_number(spark):
+    rows = [("aurora-postgresql", v, "13", "available", None) for v in ("13.9", "13.12", "13.15", "13.4")]
+    got = catalog.latest_minor_versions(spark.createDataFrame(rows, VERSIONS)).collect()
+    assert [tuple(r)[2:] for r in got] == [("13.15", "13.12", "13.9")]

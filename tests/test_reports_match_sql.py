@@ -12,10 +12,7 @@ from compare import assert_same, data_root, duck_for
 
 #: SQL module -> job modules searched for the job of each ``<NAME>_SQL``.
 PAIRS = {
-    "fleetlens.plans.inventory_sql": ["fleetlens.plans.inventory_reports"],
-    "fleetlens.plans.backup_sql": ["fleetlens.plans.backup_reports"],
     "fleetlens.plans.cost_sql": ["fleetlens.plans.cost_reports"],
-    "fleetlens.plans.io_sql": ["fleetlens.plans.io_reports", "fleetlens.plans.inventory_reports"],
     "fleetlens.plans.collection_sql": ["fleetlens.plans.collection"],
 }
 

@@ -125,3 +125,15 @@ def test_upsert_is_idempotent(spark, scratch_dir):
     second = sorted(tuple(r) for r in upsert_maintenance(new, path).collect())
     assert first == second
     assert sorted(r[0] for r in first) == ["arn:db:old", "arn:db:y"]
+
+
+def test_infer_snapshots_keeps_values_of_keys_that_differ_by_case(spark, scratch_dir):
+    root = os.path.join(scratch_dir, "case-drift")
+    for day, line in (("01", '{"Engine": "mysql"}'), ("02", '{"engine": "postgres"}')):
+        folder = os.path.join(root, "payer_id=1", "year=2024", "month=09", f"day={day}")
+        os.makedirs(folder)
+        with open(os.path.join(folder, "part.json"), "w", encoding="utf-8") as f:
+            f.write(line + "\n")
+    df = infer_snapshots(spark, root)
+    assert {r.engine for r in df.collect()} == {"mysql", "postgres"}
+    assert df.columns.count("engine") == 1
