@@ -31,6 +31,11 @@ TASK_NGRAMS = 2_000_000
 #: differences fall on segments at random, and 30 or more are expected to stay
 #: the same, so that the chance of none is below one in 10**12.
 EXACT_SEGMENTS, EXPECTED_SAME = 80, 30
+#: Segments of fewer n-grams on average would often hold one common n-gram alone
+#: and bring unlike sets together.  Where so many segments were needed, fewer and wider
+#: ones are laid several times by other hashes, until so many are expected to stay
+#: the same that fewer than one in a million pairs at the very limit has none.
+WIDE_SEGMENT, WIDE_SAME = 9, 14
 
 _ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], dtype=np.uint64)
 
@@ -70,19 +75,22 @@ def class_ratio(percent: int) -> float:
 
 
 @cache
-def size_class(number: int, percent: int) -> tuple[float, np.ndarray]:
-    """Lower bound of a size class and the segment limits for pairs whose larger
-    set is in it.  A class is wide enough for a set's partners to be in its own
+def size_class(number: int, percent: int) -> tuple[float, np.ndarray, int]:
+    """Lower bound of a size class, the segment limits for pairs whose larger
+    set is in it, and how often wide segments are laid (0: narrow ones do).  A class is wide enough for a set's partners to be in its own
     class or the next to it."""
     low, high = class_ratio(percent) ** number, class_ratio(percent) ** (number + 1)
     differences = int(2 * (np.ceil(high) - 1) * (100 - percent) / (100 + percent))
-    segments = differences + 1
-    if segments > EXACT_SEGMENTS:
+    segments, times = differences + 1, 0
+    if differences and high < (WIDE_SEGMENT - 1) * differences:
+        segments = max(2, int(high / WIDE_SEGMENT))
+        times = int(np.ceil(WIDE_SAME / (segments * (1 - 1 / segments) ** differences)))
+    elif segments > EXACT_SEGMENTS:
         tried = np.arange(EXACT_SEGMENTS, segments + 1)
         enough = tried[tried * np.exp(-differences / tried) >= EXPECTED_SAME]
         segments = int(enough[0]) if len(enough) else segments
     limits = [(i << 64) // segments for i in range(1, segments)]
-    return low, np.array(limits, dtype=np.uint64)
+    return low, np.array(limits, dtype=np.uint64), times
 
 
 def segment_keys(grams: np.ndarray, percent: int) -> np.ndarray:
@@ -96,9 +104,17 @@ def segment_keys(grams: np.ndarray, percent: int) -> np.ndarray:
     keys = []
     sums = np.append(np.uint64(0), np.cumsum(grams, dtype=np.uint64))
     for number in (own, own + 1):
-        low, limits = size_class(number, percent)
+        low, limits, times = size_class(number, percent)
         if not len(limits) or (number > own and 100 * n < percent * low):
             continue  # equal sets only, or no partner as large
+        for time in range(times):
+            dealt = np.sort(mixed(grams + np.array([time + 1], dtype=np.uint64) * _ODD[0]))
+            starts = np.append(0, np.searchsorted(dealt, limits))
+            filled = np.flatnonzero(np.diff(np.append(starts, n)))
+            place = (filled + (time << 32)).astype(np.uint64) * _ODD[1] + np.array([number], dtype=np.uint64) * _ODD[2]
+            keys.append(mixed(mixed(np.add.reduceat(dealt, starts[filled])) + place))
+        if times:
+            continue
         ends = np.append(np.append(0, np.searchsorted(grams, limits)), n)
         place = np.arange(len(ends) - 1, dtype=np.uint64) * _ODD[1] + (np.array([number], dtype=np.uint64) * _ODD[2])
         empty = ends[1:] == ends[:-1]
