@@ -29,10 +29,10 @@ TASK_VECTORS = 8192
 def neighbour_graph(vectors: np.ndarray, k: int) -> np.ndarray:
     """The ``k`` rows of largest inner product with each row, itself left out."""
     found = []
-    for start in range(0, len(vectors), 1024):
-        near = vectors[start : start + 1024] @ vectors.T
+    for start in range(0, len(vectors), 128):
+        near = vectors[start : start + 128] @ vectors.T
         near[np.arange(len(near)), start + np.arange(len(near))] = -np.inf
-        found.append(np.argpartition(-near, k - 1, axis=1)[:, :k])
+        found.append(np.argpartition(-near, k - 1, axis=1)[:, :k].copy())
     return np.concatenate(found)
 
 
