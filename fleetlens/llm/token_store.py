@@ -147,11 +147,11 @@ def read_token_ids(spark: SparkSession, path: str) -> DataFrame:
                 })
 
     stored = spark.read.schema(SEGMENT_SCHEMA).parquet(path)
-    # one row for each shard, of which there are as many as write tasks
+    # one row for each shard, of which there are as many as write tasks: small enough to send everywhere
     sizes = stored.groupBy("shard").agg(F.sum(F.expr("aggregate(lengths, 0L, (a, x) -> a + x)")).alias("size"))
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     shards = sizes.select("shard", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("shard_start"))
-    placed = stored.join(shards, "shard").withColumn("start", F.col("start") + F.col("shard_start"))
+    placed = stored.join(F.broadcast(shards), "shard").withColumn("start", F.col("start") + F.col("shard_start"))
     return placed.select("start", "doc_ids", "lengths", "blocks").mapInPandas(
         documents, "doc_id long, start long, ids binary"
     )
