@@ -77,8 +77,9 @@ def class_ratio(percent: int) -> float:
 @cache
 def size_class(number: int, percent: int) -> tuple[float, np.ndarray, int]:
     """Lower bound of a size class, the segment limits for pairs whose larger
-    set is in it, and how often wide segments are laid (0: narrow ones do).  A class is wide enough for a set's partners to be in its own
-    class or the next to it."""
+    set is in it, and how often wide segments are laid (0: narrow ones do).  A
+    class is wide enough for a set's partners to be in its own class or the next
+    to it."""
     low, high = class_ratio(percent) ** number, class_ratio(percent) ** (number + 1)
     differences = int(2 * (np.ceil(high) - 1) * (100 - percent) / (100 + percent))
     segments, times = differences + 1, 0
@@ -107,16 +108,20 @@ def segment_keys(grams: np.ndarray, percent: int) -> np.ndarray:
         low, limits, times = size_class(number, percent)
         if not len(limits) or (number > own and 100 * n < percent * low):
             continue  # equal sets only, or no partner as large
-        for time in range(times):
-            dealt = np.sort(mixed(grams + np.array([time + 1], dtype=np.uint64) * _ODD[0]))
-            starts = np.append(0, np.searchsorted(dealt, limits))
-            filled = np.flatnonzero(np.diff(np.append(starts, n)))
-            place = (filled + (time << 32)).astype(np.uint64) * _ODD[1] + np.array([number], dtype=np.uint64) * _ODD[2]
-            keys.append(mixed(mixed(np.add.reduceat(dealt, starts[filled])) + place))
+        class_key = np.array([number], dtype=np.uint64) * _ODD[2]
         if times:
+            # every laying at once: the members of each segment are added up
+            segments = len(limits) + 1
+            layings = np.arange(times, dtype=np.uint64)[:, None]
+            dealt = mixed(grams + (layings + np.uint64(1)) * _ODD[0])
+            places = ((dealt >> np.uint64(32)) * np.uint64(segments) >> np.uint64(32)) + layings * np.uint64(segments)
+            added = np.zeros(times * segments, dtype=np.uint64)
+            np.add.at(added, places.ravel().astype(np.intp), dealt.ravel())
+            filled = np.flatnonzero(added)
+            keys.append(mixed(mixed(added[filled]) + filled.astype(np.uint64) * _ODD[1] + class_key))
             continue
         ends = np.append(np.append(0, np.searchsorted(grams, limits)), n)
-        place = np.arange(len(ends) - 1, dtype=np.uint64) * _ODD[1] + (np.array([number], dtype=np.uint64) * _ODD[2])
+        place = np.arange(len(ends) - 1, dtype=np.uint64) * _ODD[1] + class_key
         empty = ends[1:] == ends[:-1]
         keys.append(mixed(mixed(sums[ends[1:]] - sums[ends[:-1]]) + place)[~empty])
         if empty.any() and len(empty) <= EXACT_SEGMENTS:
