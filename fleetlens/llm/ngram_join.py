@@ -86,6 +86,9 @@ def size_class(number: int, percent: int) -> tuple[float, np.ndarray, int]:
     if differences and high < (WIDE_SEGMENT - 1) * differences:
         segments = max(2, int(high / WIDE_SEGMENT))
         times = int(np.ceil(WIDE_SAME / (segments * (1 - 1 / segments) ** differences)))
+        # as times is rounded up, fewer segments do: fewer keys, which say more each
+        while segments > 2 and times * (segments - 1) * (1 - 1 / (segments - 1)) ** differences >= WIDE_SAME:
+            segments -= 1
     elif segments > EXACT_SEGMENTS:
         tried = np.arange(EXACT_SEGMENTS, segments + 1)
         enough = tried[tried * np.exp(-differences / tried) >= EXPECTED_SAME]
