@@ -182,21 +182,24 @@ CALENDAR_KEYS = ["accountid", "accountname", "dbinstanceidentifier", "region"]
 
 
 def backup_calendar(spark: SparkSession, root: str, as_of: date | str | None = None, days: int = 14) -> DataFrame:
-    """Instance x day coverage as one column per day, with a total row.
+    """Instance x day coverage as one column per day, with a total row, which
+    is there for a window without backups too.
 
-    The pivot is a conditional average per day column over known days, so it
-    is one partial aggregation; the total row is a second grouping set.
+    Each instance's rows are summed and counted per day once; the means of
+    instances and of the total row come from those sums.
     """
     t = FleetTables.of(spark, root)
     a, _ = resolve(as_of)
     first = shift_days(a, -(days - 1))
-    rows = _backup_rows(t, first, a)
-    fresh = F.col("fresh").cast("double")
-    columns = [
-        F.avg(F.when(F.col("collection_day") == F.lit(shift_days(first, i)), fresh)).alias(f"day_{i + 1:02d}")
-        for i in range(days)
-    ]
-    return rows.groupingSets([CALENDAR_KEYS, []], *CALENDAR_KEYS).agg(*columns)
+    names = [f"day_{i + 1:02d}" for i in range(days)]
+    parts = []
+    for i, name in enumerate(names):
+        fresh = F.when(F.col("collection_day") == F.lit(shift_days(first, i)), F.col("fresh").cast("double"))
+        parts += [F.sum(fresh).alias(f"{name}_sum"), F.count(fresh).alias(f"{name}_rows")]
+    instances = _backup_rows(t, first, a).groupBy(*CALENDAR_KEYS).agg(*parts)
+    total = instances.agg(*[F.sum(c).alias(c) for c in instances.columns if c not in CALENDAR_KEYS])
+    means = [F.try_divide(f"{name}_sum", f"{name}_rows").alias(name) for name in names]
+    return instances.select(*CALENDAR_KEYS, *means).unionByName(total.select(*means), allowMissingColumns=True)
 
 
 def backup_history(spark: SparkSession, root: str, as_of: date | str | None = None) -> DataFrame:

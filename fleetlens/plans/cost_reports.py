@@ -234,14 +234,17 @@ SPEND_ROLLUP = ["payer", "usage_month", "region", "account_id", "account_name"]
 
 def spend_rollup(spark: SparkSession, root: str, as_of: date | str | None = None) -> DataFrame:
     """Cost by payer, month, region and account with per-month subtotals and
-    a grand total, as one aggregation over three grouping sets."""
+    a grand total, which is there for a window without lines too.
+
+    The lines are summed once; subtotals and total are sums of those sums.
+    """
     t = FleetTables.of(spark, root)
     a, _ = resolve(as_of)
-    agg = _window_lines(t, a).groupingSets([SPEND_ROLLUP, SPEND_ROLLUP[:2], []], *SPEND_ROLLUP).agg(
-        F.grouping_id().alias("gid"), money(F.sum("cost")).alias("cost")
-    )
-    level = F.when(F.col("gid") == 0, F.lit("detail")).when(F.col("gid") == 7, F.lit("month")).otherwise(F.lit("total"))
-    return agg.select(level.alias("level"), *SPEND_ROLLUP, "cost")
+    detail = _window_lines(t, a).groupBy(*SPEND_ROLLUP).agg(F.sum("cost").alias("cost"))
+    months = detail.groupBy(*SPEND_ROLLUP[:2]).agg(F.sum("cost").alias("cost"))
+    levels = [("detail", detail), ("month", months), ("total", detail.agg(F.sum("cost").alias("cost")))]
+    rows = [df.select(F.lit(level).alias("level"), *[k for k in SPEND_ROLLUP if k in df.columns], money(F.col("cost")).alias("cost")) for level, df in levels]
+    return rows[0].unionByName(rows[1], allowMissingColumns=True).unionByName(rows[2], allowMissingColumns=True)
 
 
 def spend_movers(spark: SparkSession, root: str, as_of: date | str | None = None) -> DataFrame:

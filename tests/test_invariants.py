@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from compare import data_root
 from fleetlens.operators import costs as O
-from fleetlens.plans import cost_reports, io_reports
+from fleetlens.plans import backup_reports, cost_reports, io_reports
 from fleetlens.sources.tables import FleetTables
 
 AS_OF = date(2024, 12, 1)
@@ -69,3 +69,18 @@ def test_spend_reports_agree_with_each_other(spark, tables):
     rollup = cost_reports.spend_rollup(spark, tables.root)
     total = rollup.filter(F.col("level") == "total").first().cost
     assert by_engine == by_region == share == total
+
+
+def test_a_window_without_rows_still_has_its_total(spark, tables):
+    (spend,) = cost_reports.spend_rollup(spark, tables.root, date(1999, 1, 1)).collect()
+    assert spend["level"] == "total" and spend["cost"] is None and spend["payer"] is None
+    (backups,) = backup_reports.backup_calendar(spark, tables.root, date(1999, 1, 1)).collect()
+    assert set(backups) == {None} and len(backups) == 18
+
+
+def test_calendar_means_equal_those_of_the_rows(spark, tables):
+    rows = backup_reports._backup_rows(tables, AS_OF, AS_OF)
+    total = backup_reports.backup_calendar(spark, tables.root, AS_OF).where(
+        "accountid IS NULL AND accountname IS NULL AND dbinstanceidentifier IS NULL AND region IS NULL"
+    )
+    assert rows.agg(F.avg("fresh")).first()[0] in [r["day_14"] for r in total.collect()]
