@@ -26,7 +26,9 @@ TABLE_PARTITIONS = ["year", "month", "day"]
 def _existing(spark: SparkSession, table_path: str, schema: T.StructType) -> DataFrame | None:
     try:
         return spark.read.schema(schema).parquet(table_path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
