@@ -77,24 +77,21 @@ def class_ratio(percent: int) -> float:
 @cache
 def size_class(number: int, percent: int) -> tuple[float, np.ndarray, int]:
     """Lower bound of a size class, the segment limits for pairs whose larger
-    set is in it, and how often wide segments are laid (0: narrow ones do).  A
-    class is wide enough for a set's partners to be in its own class or the next
-    to it."""
+    set is in it, and how many wide segments are laid in all (0: narrow ones do).
+    A class is wide enough for a set's partners to be in its own class or the
+    next to it."""
     low, high = class_ratio(percent) ** number, class_ratio(percent) ** (number + 1)
     differences = int(2 * (np.ceil(high) - 1) * (100 - percent) / (100 + percent))
-    segments, times = differences + 1, 0
+    segments, laid = differences + 1, 0
     if differences and high < (WIDE_SEGMENT - 1) * differences:
         segments = max(2, int(high / WIDE_SEGMENT))
-        times = int(np.ceil(WIDE_SAME / (segments * (1 - 1 / segments) ** differences)))
-        # as times is rounded up, fewer segments do: fewer keys, which say more each
-        while segments > 2 and times * (segments - 1) * (1 - 1 / (segments - 1)) ** differences >= WIDE_SAME:
-            segments -= 1
+        laid = int(np.ceil(WIDE_SAME / (1 - 1 / segments) ** differences))
     elif segments > EXACT_SEGMENTS:
         tried = np.arange(EXACT_SEGMENTS, segments + 1)
         enough = tried[tried * np.exp(-differences / tried) >= EXPECTED_SAME]
         segments = int(enough[0]) if len(enough) else segments
     limits = [(i << 64) // segments for i in range(1, segments)]
-    return low, np.array(limits, dtype=np.uint64), times
+    return low, np.array(limits, dtype=np.uint64), laid
 
 
 def segment_keys(grams: np.ndarray, percent: int) -> np.ndarray:
@@ -108,19 +105,20 @@ def segment_keys(grams: np.ndarray, percent: int) -> np.ndarray:
     keys = []
     sums = np.append(np.uint64(0), np.cumsum(grams, dtype=np.uint64))
     for number in (own, own + 1):
-        low, limits, times = size_class(number, percent)
+        low, limits, laid = size_class(number, percent)
         if not len(limits) or (number > own and 100 * n < percent * low):
             continue  # equal sets only, or no partner as large
         class_key = np.array([number], dtype=np.uint64) * _ODD[2]
-        if times:
-            # every laying at once: the members of each segment are added up
+        if laid:
+            # every laying at once: the members of each segment are added up; the last laying may stop midway
             segments = len(limits) + 1
+            times = -(-laid // segments)
             layings = np.arange(times, dtype=np.uint64)[:, None]
             dealt = mixed(grams + (layings + np.uint64(1)) * _ODD[0])
             places = ((dealt >> np.uint64(32)) * np.uint64(segments) >> np.uint64(32)) + layings * np.uint64(segments)
             added = np.zeros(times * segments, dtype=np.uint64)
             np.add.at(added, places.ravel().astype(np.intp), dealt.ravel())
-            filled = np.flatnonzero(added)
+            filled = np.flatnonzero(added[:laid])
             keys.append(mixed(mixed(added[filled]) + filled.astype(np.uint64) * _ODD[1] + class_key))
             continue
         ends = np.append(np.append(0, np.searchsorted(grams, limits)), n)
