@@ -159,23 +159,36 @@ ROLLUP_LEVELS = ["collection_day", "accountid", "accountname", "region", "engine
 
 def backup_rollup(spark: SparkSession, root: str, as_of: date | str | None = None) -> DataFrame:
     """Thirty-day counts and coverage by day, account, region, engine and
-    instance, with per-day account subtotals and a grand total.
+    instance, with per-day account subtotals and a grand total, which is there
+    for a window without backups too.
 
-    One aggregation over three grouping sets; subtotals are recomputed from the
-    base rows, not averaged from details.
+    The rows are summed and counted once; subtotals and total come from those
+    sums, so they weigh every row alike.
     """
     t = FleetTables.of(spark, root)
     a, _ = resolve(as_of)
-    rows = _backup_rows(t, shift_days(a, -29), a)
-    sets = [ROLLUP_LEVELS, ROLLUP_LEVELS[:3], []]
-    agg = rows.groupingSets(sets, *ROLLUP_LEVELS).agg(
-        F.grouping_id().alias("gid"),
+    fresh = F.col("fresh").cast("double")
+    detail = (
+        _backup_rows(t, shift_days(a, -29), a)
+        .groupBy(*ROLLUP_LEVELS)
+        .agg(F.sum(fresh).alias("fresh_sum"), F.count(fresh).alias("fresh_rows"), F.count(F.lit(1)).alias("row_count"))
+    )
+    measures = [
         instance_count().alias("instances"),
-        _avg_fresh().alias("avg_coverage"),
-        F.count(F.lit(1)).alias("row_count"),
+        F.try_divide(F.sum("fresh_sum"), F.sum("fresh_rows")).alias("avg_coverage"),
+        F.coalesce(F.sum("row_count"), F.lit(0).cast("long")).alias("row_count"),
+    ]
+    named = F.col("accountid").isNotNull() & F.col("dbinstanceidentifier").isNotNull() & F.col("region").isNotNull()
+    details = detail.select(
+        F.lit("detail").alias("level"),
+        *ROLLUP_LEVELS,
+        named.cast("long").alias("instances"),
+        F.try_divide("fresh_sum", "fresh_rows").alias("avg_coverage"),
+        "row_count",
     )
-    level = F.when(F.col("gid") == 0, F.lit("detail")).when(F.col("gid") == 7, F.lit("account")).otherwise(F.lit("total"))
-    return agg.select(level.alias("level"), *ROLLUP_LEVELS, "instances", "avg_coverage", "row_count")
+    accounts = detail.groupBy(*ROLLUP_LEVELS[:3]).agg(*measures).withColumn("level", F.lit("account"))
+    total = detail.agg(*measures).withColumn("level", F.lit("total"))
+    return details.unionByName(accounts, allowMissingColumns=True).unionByName(total, allowMissingColumns=True)
 
 
 CALENDAR_KEYS = ["accountid", "accountname", "dbinstanceidentifier", "region"]
