@@ -12,7 +12,7 @@ into the Parquet reader.
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,6 +34,10 @@ class Scope:
         fields = ("accounts", "account_names", "regions", "engines", "payers")
         return {f: getattr(self, f) for f in fields if getattr(self, f)}
 
+    def without_names(self) -> Scope:
+        """The scope for rows that carry no account name."""
+        return replace(self, account_names=None)
+
 
 #: Scope field -> column, per row set.
 INVENTORY_COLUMNS = {

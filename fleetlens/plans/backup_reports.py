@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.dates import add_months, day_date, day_text, months_before, shift_days
 from fleetlens.operators import backups as B
-from fleetlens.plans.common import coverage_band, instance_count, resolve, top_k, with_total
+from fleetlens.operators.filters import filter_list
 from fleetlens.operators.inventory import instances_in_window
-from fleetlens.plans.inventory_reports import scoped
+from fleetlens.plans.common import coverage_band, instance_count, resolve, top_k, with_total
+from fleetlens.plans.inventory_reports import scoped, scoped_instances
 from fleetlens.sources.tables import FleetTables
 
 
@@ -59,15 +60,17 @@ def latest_cluster_snapshot(spark: SparkSession, root: str) -> DataFrame:
 def instance_backup_freshness(spark: SparkSession, root: str) -> DataFrame:
     """Every instance collection with its newest same-day backup and whether it is at most a day old."""
     t = FleetTables.of(spark, root)
-    return B.instance_backup_freshness(t.instances, t.membership_source, t.instance_snapshots, t.cluster_snapshots)
+    return B.instance_backup_freshness(scoped_instances(t), t.membership_source, t.instance_snapshots, t.cluster_snapshots)
 
 
 def backup_view(spark: SparkSession, root: str) -> DataFrame:
     """Every instance collection with its newest same-day snapshot and the version columns."""
     t = FleetTables.of(spark, root)
-    return B.backup_view(
-        t.instances, t.membership_source, t.instance_snapshots, t.cluster_snapshots, t.organization, t.engine_versions
+    rows = B.backup_view(
+        scoped_instances(t), t.membership_source, t.instance_snapshots, t.cluster_snapshots, t.organization, t.engine_versions
     )
+    # an account may have several names, each with its own copy of the rows
+    return filter_list(rows, "accountname", t.scope.account_names if t.scope else None)
 
 
 # ------------------------------------------------------------------ one day

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from fleetlens.functions import costs as C
 from fleetlens.functions.dates import add_months, month_start, shift_days
 from fleetlens.operators import costs as O
-from fleetlens.operators.filters import BILLING_COLUMNS, COST_COLUMNS, filter_scope
+from fleetlens.operators.filters import BILLING_COLUMNS, COST_COLUMNS, filter_list, filter_scope
 from fleetlens.plans.backup_reports import month_pairs, movers
 from fleetlens.plans.common import resolve, top_k
 from fleetlens.sources.tables import FleetTables
@@ -31,7 +31,12 @@ def _cost_lines(t: FleetTables, as_of: date) -> DataFrame:
 
 def _recent_lines(t: FleetTables, as_of: date) -> DataFrame:
     """All-product lines of the recent billing periods, within the scope."""
-    return filter_scope(O.recent_periods(t.billing_items, as_of), t.scope, BILLING_COLUMNS)
+    return O.recent_periods(_scoped_lines(t), as_of)
+
+
+def _scoped_lines(t: FleetTables) -> DataFrame:
+    """All billing lines within the scope."""
+    return filter_scope(t.billing_items, t.scope, BILLING_COLUMNS)
 
 
 # ------------------------------------------------------------------ views
@@ -57,26 +62,29 @@ def resource_usage_view(spark: SparkSession, root: str, as_of: date | str | None
     """Daily usage and cost per billed resource over the last 30 days."""
     t = FleetTables.of(spark, root)
     a, _ = resolve(as_of)
-    return O.resource_usage(t.billing_items, a)
+    return O.resource_usage(_scoped_lines(t), a)
 
 
 def billing_summary_view(spark: SparkSession, root: str, as_of: date | str | None = None) -> DataFrame:
     """All-product billing summary of the recent billing periods at adaptive grain."""
     t = FleetTables.of(spark, root)
     a, _ = resolve(as_of)
-    return O.billing_summary(t.billing_items, a)
+    return O.billing_summary(_scoped_lines(t), a)
 
 
 def cost_summary_view(spark: SparkSession, root: str, as_of: date | str | None = None) -> DataFrame:
     """Database-service rows of the billing summary with account names and the resources used that day."""
     t = FleetTables.of(spark, root)
     a, _ = resolve(as_of)
-    return O.cost_summary(t.billing_items, t.account_map, a)
+    if t.scope is None:
+        return O.cost_summary(t.billing_items, t.account_map, a)
+    lines = filter_scope(t.billing_items, t.scope.without_names(), BILLING_COLUMNS)
+    return O.cost_summary(lines, filter_list(t.account_map, "account_name", t.scope.account_names), a)
 
 
 def usage_type_categories(spark: SparkSession, root: str) -> DataFrame:
     """Cost category of each billed usage type and the kind and name of each billed resource."""
-    return O.usage_type_categories(FleetTables.of(spark, root).billing_items)
+    return O.usage_type_categories(_scoped_lines(FleetTables.of(spark, root)))
 
 
 # ------------------------------------------------------------------ all-product summaries

@@ -27,7 +27,7 @@ from fleetlens.operators.maintenance import maintenance_view_columns, pending_fl
 from fleetlens.operators.membership import cluster_instance_map as build_cluster_instance_map
 from fleetlens.operators.membership import cluster_membership as build_cluster_membership
 from fleetlens.operators.tags import tags_view as build_tags_view
-from fleetlens.operators.filters import INVENTORY_COLUMNS, filter_scope
+from fleetlens.operators.filters import INVENTORY_COLUMNS, filter_list, filter_scope
 from fleetlens.operators.tags import with_tag
 from fleetlens.plans.common import instance_count, pct, resolve, top_k, with_total
 from fleetlens.sources.tables import FleetTables
@@ -70,6 +70,21 @@ def scoped(t: FleetTables, rows: DataFrame) -> DataFrame:
     return rows
 
 
+def scoped_instances(t: FleetTables) -> DataFrame:
+    """Instance rows within the report scope, for jobs that add no account
+    names; names are looked up in the organization table."""
+    rows = t.instances
+    if t.scope is None:
+        return rows
+    rows = filter_scope(rows, t.scope.without_names(), INVENTORY_COLUMNS)
+    if t.scope.account_names:
+        named = filter_list(t.organization, "name", t.scope.account_names).select(F.col("id").alias("accountid"))
+        rows = rows.join(named, "accountid", "left_semi")
+    if t.scope.tag:
+        rows = with_tag(rows, build_tags_view(t.instances), t.scope.tag)
+    return rows
+
+
 # ------------------------------------------------------------------ catalogs
 
 
@@ -134,14 +149,14 @@ def maintenance_view(spark: SparkSession, root: str) -> DataFrame:
 
 def tags_view(spark: SparkSession, root: str) -> DataFrame:
     """Distinct instance, ARN and 'key:value' tag over all collected history."""
-    return build_tags_view(FleetTables.of(spark, root).instances)
+    return build_tags_view(scoped_instances(FleetTables.of(spark, root)))
 
 
 def instance_support_status(spark: SparkSession, root: str, day: date | str | None = None, as_of: date | str | None = None) -> DataFrame:
     """Support phase and end dates of every instance collected on one day, judged at as_of."""
     t = FleetTables.of(spark, root)
     a, d = resolve(as_of, day)
-    return support_status_rows(t.instances, t.engine_versions, t.major_versions, d, a)
+    return support_status_rows(scoped_instances(t), t.engine_versions, t.major_versions, d, a)
 
 
 # ------------------------------------------------------------------ fleet sheet
@@ -537,7 +552,7 @@ def tag_filtered_instances(
     """Instances collected on one day that carried ``tag`` at any time."""
     t = FleetTables.of(spark, root)
     _, d = resolve(as_of, day)
-    rows = instances_in_window(t.instances, d, d, t.day_partitions).select(
+    rows = instances_in_window(scoped_instances(t), d, d, t.day_partitions).select(
         "accountid", "region", "dbinstanceidentifier", "dbinstancearn"
     )
     carriers = with_tag(rows, build_tags_view(t.instances), tag)
@@ -547,7 +562,7 @@ def tag_filtered_instances(
 def filter_values(spark: SparkSession, root: str) -> DataFrame:
     """Values the report filters offer, as (field, value) rows."""
     t = FleetTables.of(spark, root)
-    inst = t.instances
+    inst = scoped_instances(t)
     stacked = inst.select(
         F.explode(
             F.array(

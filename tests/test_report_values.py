@@ -10,9 +10,10 @@ from decimal import Decimal
 import pytest
 from pyspark.sql.types import _parse_datatype_string
 
+from fleetlens.operators.filters import Scope
 from fleetlens.plans import backup_reports, cost_reports, inventory_reports
 from fleetlens.sources.schemas import TABLE_SCHEMAS
-from fleetlens.sources.tables import TABLE_NAMES, table_path
+from fleetlens.sources.tables import TABLE_NAMES, FleetTables, table_path
 
 AS_OF, DAY = "2024-05-20", "2024-05-18"
 
@@ -245,3 +246,30 @@ def test_top_spender_of_the_latest_month(spark, root, by, group, cost):
 def test_extended_support_by_period(spark, root):
     rows = cost_reports.extended_support_by_period(spark, root, as_of=AS_OF).collect()
     assert [(r[0], float(r[-1])) for r in rows if r[-1]] == [("2024-04", 20.0)]
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        backup_reports.backup_view,
+        backup_reports.instance_backup_freshness,
+        inventory_reports.tags_view,
+        inventory_reports.instance_support_status,
+        inventory_reports.tag_filtered_instances,
+        inventory_reports.filter_values,
+        cost_reports.cost_summary_view,
+        cost_reports.billing_summary_view,
+        cost_reports.resource_usage_view,
+        cost_reports.usage_type_categories,
+    ],
+)
+def test_no_rows_outside_the_scope(spark, root, job):
+    assert job(spark, FleetTables(spark, root, scope=Scope(regions=["nowhere"]))).isEmpty()
+
+
+def test_scope_by_account_name(spark, root):
+    beta = FleetTables(spark, root, scope=Scope(account_names=["beta"]))
+    assert {r.accountid for r in backup_reports.backup_view(spark, beta).collect()} == {"222"}
+    offered = {(r.field, r.value) for r in inventory_reports.filter_values(spark, beta).collect()}
+    assert offered == {("accountid", "222"), ("accountname", "beta"), ("region", "us-east-1"), ("engine", "postgres")}
+    assert {r.account_name for r in cost_reports.cost_summary_view(spark, beta, AS_OF).collect()} == {"beta"}
