@@ -39,7 +39,8 @@ DATASETS = ["sf0.01", "odd"]
 
 
 def test_every_sql_has_a_job():
-    assert len(CASES) >= 73
+    stated = [name for module in PAIRS for name in vars(importlib.import_module(module)) if name.endswith("_SQL")]
+    assert stated and sorted(case.id for case in CASES) == sorted(name[:-4].lower() for name in stated)
 
 
 @pytest.fixture(scope="module", params=DATASETS)
