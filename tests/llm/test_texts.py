@@ -155,6 +155,21 @@ def test_languages_are_told_apart(spark):
     assert {r.lang_pred for r in nothing} == {"und"}
 
 
+def test_languages_with_many_letter_sequences_are_known_whole(spark, monkeypatch):
+    # made-up texts in 3,000 letters, with about 300,000 different sequences
+    rng = np.random.default_rng(0)
+    many = ["".join(map(chr, rng.integers(0x4E00, 0x4E00 + 3000, 1000))) for _ in range(300)]
+    rows = [*((i, text, "zh") for i, text in enumerate(many)), *((300 + i, sentence(i, 30), "en") for i in range(30))]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    whole = sorted(language_id.identify_languages(table, table).collect())
+    assert all(r.lang_pred == lang and not r.rejected for r, (_, _, lang) in zip(whole, rows, strict=True))
+    monkeypatch.setattr(language_id, "PART_GRAMS", 100_000)
+    split = sorted(language_id.identify_languages(table, table).collect())
+    for one, other in zip(whole, split, strict=True):
+        assert one[:2] == other[:2] and one.rejected == other.rejected
+        assert one.nats_per_letter == pytest.approx(other.nats_per_letter, rel=1e-6)
+
+
 def test_toxic_texts_are_found_from_confirmed_and_unlabelled_ones(spark):
     # "grubbish" stands for an insult in these made-up texts
     rows = [(i, sentence(i, 25) + (" grubbish oaf" if i % 5 == 0 else "")) for i in range(400)]
