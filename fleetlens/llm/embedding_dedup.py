@@ -19,11 +19,13 @@ from fleetlens.llm.vectors import bounded_sample, usable_vectors
 
 #: Vectors that rotations are learned from.
 TRAINING_VECTORS = 20_000
-#: Bits of one table's key.
+#: Bits of one table's key at most.
 KEY_BITS = 16
-#: Hash tables.  At a cosine of 0.98 one bit in sixteen differs, and twenty
-#: tables miss fewer than one pair in a thousand.
-TABLES = 20
+#: Hash tables at least, and at most before keys get shorter.  At a cosine of 0.98 one
+#: bit in sixteen differs if vectors point everywhere, and twenty tables are enough.
+TABLES, MOST_TABLES = 20, 40
+#: Share of the pairs at the wanted cosine that may share no key.
+MISSED = 0.0005
 #: Vectors that one task compares at most, about.
 TASK_VECTORS = 4096
 
@@ -50,10 +52,27 @@ def unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def table_keys(vectors: np.ndarray, projection: np.ndarray, mean: np.ndarray) -> np.ndarray:
+def table_sizes(sample: np.ndarray, cosine: float) -> tuple[int, int]:
+    """How many hash tables, and bits of a key, find pairs at ``cosine``.
+
+    Vectors that share a direction lie near their mean, and seen from there the
+    angle of a pair is wider, so more bits differ.  It is taken for all but the
+    hundredth of the vectors nearest the mean.  Without bits all are compared."""
+    radius = np.quantile(np.linalg.norm(sample - sample.mean(axis=0), axis=1), 0.01)
+    half = np.sqrt(max(0.0, (1 - cosine) / 2))  # of the distance between the two
+    same = 1 - 2 * np.arcsin(min(1.0, half / max(radius, 1e-12))) / np.pi
+    for bits in range(KEY_BITS, 0, -1):
+        missed = 1 - same**bits
+        tables = max(TABLES, int(np.ceil(np.log(MISSED) / np.log(missed)))) if 0 < missed < 1 else TABLES
+        if missed**tables <= MISSED and tables <= MOST_TABLES:
+            return tables, bits
+    return 1, 0
+
+
+def table_keys(vectors: np.ndarray, projection: np.ndarray, mean: np.ndarray, tables: int) -> np.ndarray:
     """One key for each vector and hash table."""
-    bits = ((vectors - mean) @ projection > 0).reshape(len(vectors), -1, KEY_BITS)
-    return bits @ (1 << np.arange(KEY_BITS))
+    bits = ((vectors - mean) @ projection > 0).reshape(len(vectors), tables, projection.shape[1] // tables)
+    return bits @ (1 << np.arange(bits.shape[2]))
 
 
 def linked_vectors(vectors: DataFrame, cosine: float = 0.98) -> DataFrame:
@@ -79,9 +98,10 @@ def linked_vectors(vectors: DataFrame, cosine: float = 0.98) -> DataFrame:
             points.where(F.size("embedding") == width).withColumnRenamed("point", "vec_id"), TRAINING_VECTORS
         )
         sample = unit(np.array([r["embedding"] for r in rows.select("embedding").toLocalIterator()]))
-        turns = -(-TABLES * KEY_BITS // min(width, len(sample)))
+        tables, bits = table_sizes(sample, cosine)
+        turns = max(1, -(-tables * bits // min(width, len(sample))))
         projection = np.hstack([learn_rotation(sample, seed) for seed in range(turns)])
-        models[width] = projection[:, : TABLES * KEY_BITS], sample.mean(axis=0)
+        models[width] = projection[:, : tables * bits], sample.mean(axis=0), tables
 
     def keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -33,6 +33,17 @@ def test_links_equal_brute_force(spark, monkeypatch, most):
     assert all(got[i].n_links == 0 and got[i].kept for i, *_ in odd)
 
 
+def test_links_of_vectors_that_share_a_direction(spark):
+    rng = np.random.default_rng(5)
+    shared = np.full(64, 3 / 8)
+    own = embedding_dedup.unit(shared + embedding_dedup.unit(rng.normal(size=(300, 64))))
+    near = embedding_dedup.unit(own + 0.18 * embedding_dedup.unit(rng.normal(size=own.shape)))
+    points = np.concatenate((own, near))
+    rows = [(i, p.tolist(), 0) for i, p in enumerate(points)]
+    got = sorted(embedding_dedup.linked_vectors(spark.createDataFrame(rows, SCHEMA)).collect())
+    assert [r.n_links for r in got] == ((points @ points.T >= 0.98).sum(axis=1) - 1).tolist()
+
+
 @pytest.mark.parametrize("most", [8192, 400])
 def test_nearest_vectors(spark, monkeypatch, most):
     monkeypatch.setattr(ann, "TASK_VECTORS", most)
