@@ -1,10 +1,11 @@
 """License notices in documents, found by an exact set-similarity join.
 
-A notice and a text block (a line) are sets of words.  The notices' words are
-ordered by the number of documents that have them, rarest first.  A block can hold the
-wanted share of a notice only if it has one of the notice's first few words
-(prefix), enough words (length), and its first shared word comes early enough
-in the notice (position).  What passes is compared exactly.
+A notice and a document are sets of words.  The notices' words are ordered by the
+number of documents that have them, rarest first.  A document can hold the wanted
+share of a notice only if it has one of the notice's first few words (prefix),
+enough words (length), and its first shared word comes early enough in the
+notice (position).  What passes is compared exactly, in overlapping stretches of
+twice the notice's length, wherever lines break.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ LICENSE_PHRASES = {
     "cc by nc": "cc-by-nc",
 }
 
-#: Usual one-line notices and their labels.
+#: Usual notices, file headers and telling paragraphs of license texts, and their labels.
 LICENSE_NOTICES = {
     "released under the mit license": "mit",
     "licensed under the apache license version 2 0": "apache-2",
@@ -37,9 +38,49 @@ LICENSE_NOTICES = {
     "this program is distributed under the gnu lesser general public license version 3": "lgpl-3",
     "this source code is subject to the terms of the mozilla public license version 2 0": "mpl-2",
     "use of this source code is governed by a bsd style license": "bsd",
+    "permission is hereby granted free of charge to any person obtaining a copy of this software and associated "
+    "documentation files the software to deal in the software without restriction including without limitation the "
+    "rights to use copy modify merge publish distribute sublicense and or sell copies of the software": "mit",
+    "you may not use this file except in compliance with the license you may obtain a copy of the license at http www "
+    "apache org licenses license 2 0": "apache-2",
+    "apache license version 2 0 january 2004 http www apache org licenses terms and conditions for use reproduction and "
+    "distribution": "apache-2",
+    "redistribution and use in source and binary forms with or without modification are permitted provided that the "
+    "following conditions are met": "bsd",
+    "this program is free software you can redistribute it and or modify it under the terms of the gnu general public "
+    "license as published by the free software foundation either version 2 of the license or at your option any later "
+    "version": "gpl-2",
+    "this program is free software you can redistribute it and or modify it under the terms of the gnu general public "
+    "license as published by the free software foundation either version 3 of the license or at your option any later "
+    "version": "gpl-3",
+    "this program is free software you can redistribute it and or modify it under the terms of the gnu lesser general public "
+    "license as published by the free software foundation either version 2 1 of the license or at your option any later "
+    "version": "lgpl-2.1",
+    "this program is free software you can redistribute it and or modify it under the terms of the gnu lesser general public "
+    "license as published by the free software foundation either version 3 of the license or at your option any later "
+    "version": "lgpl-3",
+    "this program is free software you can redistribute it and or modify it under the terms of the gnu affero general public "
+    "license as published by the free software foundation either version 3 of the license or at your option any later "
+    "version": "agpl-3",
+    "gnu general public license version 2 june 1991 copyright c free software foundation inc": "gpl-2",
+    "gnu general public license version 3 29 june 2007 copyright c free software foundation inc": "gpl-3",
+    "this source code form is subject to the terms of the mozilla public license v 2 0 if a copy of the mpl was not "
+    "distributed with this file you can obtain one at http mozilla org mpl 2 0": "mpl-2",
+    "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted "
+    "provided that the above copyright notice and this permission notice appear in all copies": "isc",
+    "this is free and unencumbered software released into the public domain": "unlicense",
 }
 
-#: Share of a notice's words that a block must hold.
+#: Wordings that tell a license from others whose notices differ in a word or two.
+TELLING = {
+    "gpl-2": ["gnu general public license", "version 2"],
+    "gpl-3": ["gnu general public license", "version 3"],
+    "lgpl-2.1": ["gnu lesser general public license", "version 2 1"],
+    "lgpl-3": ["gnu lesser general public license", "version 3"],
+    "agpl-3": ["gnu affero general public license", "version 3"],
+}
+
+#: Share of a notice's words that a stretch must hold.
 CONTAINMENT = 0.9
 
 _GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
@@ -52,14 +93,14 @@ def words(text: Column) -> Column:
     return F.filter(F.split(lower, f"{_GAP}+"), lambda w: w != "")
 
 
-def notice_blocks(
+def held_notices(
     docs: DataFrame, notices: Mapping[str, str] = LICENSE_NOTICES, containment: float = CONTAINMENT
 ) -> DataFrame:
-    """``(doc_id, block, label, containment, text)`` for every line that holds
-    at least the ``containment`` share of a notice's distinct words.
+    """``(doc_id, label, containment)`` for every notice of which a stretch of the
+    document holds at least the ``containment`` share of distinct words, and the
+    wordings that tell its license from others.
 
-    ``block`` counts a document's lines from 0.  Null and empty texts have no
-    blocks; repeated rows give repeated blocks.
+    Null and empty texts hold none; repeated rows give repeated results.
     """
     sets = {notice: set(re.findall("[a-z0-9]+", notice)) for notice in notices}
     known = sorted(set().union(*sets.values()))
@@ -69,32 +110,42 @@ def notice_blocks(
     frequency = {r["word"]: r["count"] for r in counts}
     rows = []
     for notice, members in sets.items():
+        length, telling = len(notice.split()), [f" {x} " for x in TELLING.get(notices[notice], [])]
         ordered = sorted(members, key=lambda w: (frequency.get(w, 0), w))
         need = math.ceil(containment * len(ordered) - 1e-9)
         rows += [
-            (word, place, ordered, need, notices[notice])
+            (word, place, ordered, need, length, telling, notices[notice])
             for place, word in enumerate(ordered[: len(ordered) - need + 1])
         ]
     table = docs.sparkSession.createDataFrame(
-        rows, "word string, place int, notice array<string>, need int, label string"
+        rows, "word string, place int, notice array<string>, need int, length int, telling array<string>, label string"
     )
     first_words = sorted({row[0] for row in rows})
     holds_one = F.col("text").rlike(f"(?i)(?<!{_WORD})(?:{'|'.join(first_words)})(?!{_WORD})")
-    lines = (
+    texts = (
         docs.where(holds_one)
-        .select("doc_id", F.posexplode(F.split("text", "\n")).alias("block", "text"))
-        .where(holds_one)
-        .withColumn("words", F.array_distinct(words(F.col("text"))))
+        .select("doc_id", words(F.col("text")).alias("all"))
+        .withColumn("words", F.array_intersect("all", F.array(*map(F.lit, known))))
         .withColumn("word", F.explode(F.array_intersect("words", F.array(*map(F.lit, first_words)))))
     )
     # the notices are a fixed list of this module's size
-    met = lines.join(F.broadcast(table), "word").where(
+    met = texts.join(F.broadcast(table), "word").where(
         (F.size("words") >= F.col("need"))
         & (F.size("notice") - F.col("place") >= F.col("need"))
         & (F.size(F.array_intersect("words", F.slice("notice", F.lit(1), F.col("place")))) == 0)
+        & (F.size(F.array_intersect("words", "notice")) >= F.col("need"))
     )
-    held = met.withColumn("held", F.size(F.array_intersect("words", "notice"))).where("held >= need")
-    return held.select("doc_id", "block", "label", (F.col("held") / F.size("notice")).alias("containment"), "text")
+    # any stretch of one and a half times the notice's length lies in one of these
+    held = F.expr("""
+        array_max(transform(
+            transform(sequence(1, size(all), cast(ceil(length / 2) as int)), i -> slice(all, i, 2 * length)),
+            part -> if(
+                size(array_intersect(part, notice)) >= need
+                    and forall(telling, x -> contains(concat(' ', array_join(part, ' '), ' '), x)),
+                size(array_intersect(part, notice)), 0)))
+    """)
+    found = met.select("doc_id", "label", "need", "notice", held.alias("held")).where("held >= need")
+    return found.select("doc_id", "label", (F.col("held") / F.size("notice")).alias("containment"))
 
 
 def phrase_places(docs: DataFrame, phrases: Mapping[str, str] = LICENSE_PHRASES) -> DataFrame:
@@ -134,10 +185,10 @@ def phrase_places(docs: DataFrame, phrases: Mapping[str, str] = LICENSE_PHRASES)
 def scan_licenses(docs: DataFrame) -> DataFrame:
     """Per document: license phrases and where they stand, and all labels that
     phrases or notices give.  ``score`` is the largest share of a notice that a
-    line holds, 1 where a phrase stands.  Documents are told apart by doc_id,
+    stretch holds, 1 where a phrase stands.  Documents are told apart by doc_id,
     so rows that repeat one share their labels."""
     found = (
-        notice_blocks(docs)
+        held_notices(docs)
         .groupBy("doc_id")
         .agg(F.collect_set("label").alias("more"), F.max("containment").alias("containment"))
     )

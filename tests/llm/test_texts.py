@@ -126,6 +126,20 @@ def test_license_places_and_labels(spark):
     assert got[3] == (0, 0, None, None, "", "", 0.0)
 
 
+def test_license_notices_cross_lines(spark):
+    gnu = "# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU {}General Public License as published by\n# the Free Software Foundation, either version {} of the License, or\n# (at your option) any later version.\n"
+    texts = {
+        "This program is distributed under the GNU Lesser General\nPublic License version 3": "lgpl-3",
+        sentence(3, 500) + "\n" + gnu.format("", 3) + sentence(4, 500): "gpl-3",
+        gnu.format("", 2): "gpl-2",
+        gnu.format("Affero ", 3): "agpl-3",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files (the \"Software\"), to deal\nin the Software without restriction, including without limitation the rights\nto use, copy, modify, merge, publish, distribute, sublicense, and/or sell\ncopies of the Software": "mit",
+        f"released {sentence(5, 90)} under the {sentence(6, 90)} mit license": "",
+    }
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r.labels for r in sorted(license_scan.scan_licenses(table).collect())] == list(texts.values())
+
+
 def test_quotes_lead_to_the_message_they_come_from(spark):
     # made-up mail exchange
     rows = [
