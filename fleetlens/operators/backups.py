@@ -9,10 +9,10 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.functions.dates import day_text, parse_instant
+from fleetlens.functions.dates import day_date, day_text, parse_instant
 from fleetlens.operators.catalog import catalog_entries, latest_major_versions, latest_minor_versions
 from fleetlens.operators.inventory import PARTITION_COLUMNS, instances_in_window, with_account_name
 from fleetlens.operators.membership import cluster_membership, with_cluster
@@ -152,6 +152,13 @@ def latest_snapshots(
     return inst.unionByName(clus)
 
 
+def fresh_flag(snapshot: str) -> Column:
+    """1 when the row has a snapshot that was at most one calendar day old on
+    its collection day, else 0."""
+    age = F.datediff(day_date("collection_date"), day_date("snapshotcreatetime"))
+    return F.when(F.col(snapshot).isNotNull() & F.coalesce(age <= 1, F.lit(False)), F.lit(1)).otherwise(F.lit(0))
+
+
 def with_backup(
     rows: DataFrame,
     instance_snapshots: DataFrame,
@@ -183,9 +190,7 @@ def with_backup(
         joined = keyed.join(snaps, ["accountid", "kind", "owner", "cday", "snapshot_region"], "left")
     else:
         joined = keyed.join(snaps, ["accountid", "kind", "owner", "cday"], "left")
-    age = F.datediff(F.col("cday").try_cast("date"), F.substring("snapshotcreatetime", 1, 10).try_cast("date"))
-    fresh = F.when(F.col("snapshot_id").isNotNull() & F.coalesce(age <= 1, F.lit(False)), F.lit(1)).otherwise(F.lit(0))
-    return joined.withColumn("fresh", fresh).drop("kind", "owner")
+    return joined.withColumn("fresh", fresh_flag("snapshot_id")).drop("kind", "owner")
 
 
 def instance_backup_freshness(

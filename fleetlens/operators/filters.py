@@ -29,11 +29,18 @@ class Scope:
     payers: Sequence[str] | None = None
     #: A ``key:value`` tag the instance carried on any collection day.
     tag: str | None = None
+    instances: Sequence[str] | None = None
+    #: Several such tags; an instance passes with any of them.
+    tags: Sequence[str] | None = None
 
     def values(self) -> dict[str, Sequence[str]]:
-        fields = ("accounts", "account_names", "regions", "engines", "payers")
+        fields = ("accounts", "account_names", "regions", "engines", "payers", "instances")
         return {f: getattr(self, f) for f in fields if getattr(self, f)}
 
+    def carried_tags(self) -> list[str]:
+        """All tags of which an instance must have carried one."""
+        return [*(self.tags or []), *([self.tag] if self.tag else [])]
+
     def without_names(self) -> Scope:
         """The scope for rows that carry no account name."""
         return replace(self, account_names=None)
@@ -46,6 +53,7 @@ INVENTORY_COLUMNS = {
     "regions": "region",
     "engines": "engine",
     "payers": "payer_id",
+    "instances": "dbinstanceidentifier",
 }
 #: Raw billing lines (all products); product attributes come from the map.
 BILLING_COLUMNS = {
@@ -88,11 +96,15 @@ def filter_list(df: DataFrame, column: str, values: Iterable[str] | None, exclud
 
 
 def filter_scope(df: DataFrame, scope: Scope | None, columns: Mapping[str, str]) -> DataFrame:
-    """Apply every given scope list to the column ``columns`` maps it to."""
+    """Apply every given scope list to the column ``columns`` maps it to.
+
+    Billing rows know no instance names, so a list of instances leaves them as
+    they are."""
     if scope is None:
         return df
     for field, values in scope.values().items():
-        df = filter_list(df, columns[field], values)
+        if field != "instances" or field in columns:
+            df = filter_list(df, columns[field], values)
     return df
 
 

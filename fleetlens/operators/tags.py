@@ -25,7 +25,7 @@ def tags_view(instances: DataFrame) -> DataFrame:
     )
 
 
-def with_tag(rows: DataFrame, tags: DataFrame, tag: str) -> DataFrame:
-    """Keep rows whose ARN carried ``tag`` on any collection day (semi-join)."""
-    carriers = tags.filter(F.col("tag_info") == F.lit(tag)).select("dbinstancearn")
+def with_tag(rows: DataFrame, tags: DataFrame, *wanted: str) -> DataFrame:
+    """Keep rows whose ARN carried one of the tags on any collection day (semi-join)."""
+    carriers = tags.filter(F.col("tag_info").isin(*wanted)).select("dbinstancearn")
     return rows.join(carriers, "dbinstancearn", "left_semi")

@@ -22,7 +22,8 @@ from fleetlens.plans.inventory_reports import scoped, scoped_instances
 from fleetlens.sources.tables import FleetTables
 
 
-def _backup_rows(t: FleetTables, first: date | None = None, last: date | None = None) -> DataFrame:
+def backup_rows(t: FleetTables, first: date | None = None, last: date | None = None) -> DataFrame:
+    """Backup rows of the days from ``first`` to ``last`` within the tables' scope."""
     return scoped(t, _all_backup_rows(t, first, last))
 
 
@@ -80,7 +81,7 @@ def backup_kpis(spark: SparkSession, root: str, day: date | str | None = None, a
     """Instances, backup disabled, without a fresh backup and average coverage."""
     t = FleetTables.of(spark, root)
     _, d = resolve(as_of, day)
-    rows = _backup_rows(t, d, d)
+    rows = backup_rows(t, d, d)
     return rows.agg(
         instance_count().alias("instances"),
         F.count_if(F.coalesce(F.col("backupretentionperiod") == 0, F.lit(False))).alias("backup_disabled"),
@@ -96,7 +97,7 @@ def backup_coverage_by_account_region(
     t = FleetTables.of(spark, root)
     _, d = resolve(as_of, day)
     return (
-        _backup_rows(t, d, d)
+        backup_rows(t, d, d)
         .groupBy("accountname", "region")
         .agg(_avg_fresh().alias("avg_coverage"))
         .orderBy(F.col("avg_coverage").desc(), "accountname", "region")
@@ -108,7 +109,7 @@ def backup_coverage_by_engine(spark: SparkSession, root: str, day: date | str |
     t = FleetTables.of(spark, root)
     _, d = resolve(as_of, day)
     return (
-        _backup_rows(t, d, d)
+        backup_rows(t, d, d)
         .groupBy("engine")
         .agg(_avg_fresh().alias("avg_coverage"))
         .orderBy(F.col("avg_coverage").desc(), "engine")
@@ -132,7 +133,7 @@ def backup_leaders(spark: SparkSession, root: str, by: str = "engine", as_of: da
     column, k, (lo, hi), upper_at_ninety = LEADER_BOARDS[by]
     t = FleetTables.of(spark, root)
     a, _ = resolve(as_of)
-    rows = _backup_rows(t, shift_days(a, lo), shift_days(a, hi))
+    rows = backup_rows(t, shift_days(a, lo), shift_days(a, hi))
     groups = rows.groupBy(F.col(column).alias("group_value")).agg(_avg_fresh().alias("avg_coverage"))
     head = top_k(groups, [F.col("avg_coverage").desc(), F.col("group_value").asc_nulls_last()], k)
     overall = rows.agg(_avg_fresh().alias("overall_avg"))
@@ -150,7 +151,7 @@ def backup_trend(spark: SparkSession, root: str, as_of: date | str | None = None
     t = FleetTables.of(spark, root)
     a, _ = resolve(as_of)
     return (
-        _backup_rows(t, shift_days(a, -29), shift_days(a, -1))
+        backup_rows(t, shift_days(a, -29), shift_days(a, -1))
         .groupBy("collection_day")
         .agg(_avg_fresh().alias("avg_coverage"))
         .orderBy("collection_day")
@@ -172,7 +173,7 @@ def backup_rollup(spark: SparkSession, root: str, as_of: date | str | None = Non
     a, _ = resolve(as_of)
     fresh = F.col("fresh").cast("double")
     detail = (
-        _backup_rows(t, shift_days(a, -29), a)
+        backup_rows(t, shift_days(a, -29), a)
         .groupBy(*ROLLUP_LEVELS)
         .agg(F.sum(fresh).alias("fresh_sum"), F.count(fresh).alias("fresh_rows"), F.count(F.lit(1)).alias("row_count"))
     )
@@ -212,7 +213,7 @@ def backup_calendar(spark: SparkSession, root: str, as_of: date | str | None = N
     for i, name in enumerate(names):
         fresh = F.when(F.col("collection_day") == F.lit(shift_days(first, i)), F.col("fresh").cast("double"))
         parts += [F.sum(fresh).alias(f"{name}_sum"), F.count(fresh).alias(f"{name}_rows")]
-    instances = _backup_rows(t, first, a).groupBy(*CALENDAR_KEYS).agg(*parts)
+    instances = backup_rows(t, first, a).groupBy(*CALENDAR_KEYS).agg(*parts)
     total = instances.agg(*[F.sum(c).alias(c) for c in instances.columns if c not in CALENDAR_KEYS])
     means = [F.try_divide(f"{name}_sum", f"{name}_rows").alias(name) for name in names]
     return instances.select(*CALENDAR_KEYS, *means).unionByName(total.select(*means), allowMissingColumns=True)
@@ -223,7 +224,7 @@ def backup_history(spark: SparkSession, root: str, as_of: date | str | None = No
     t = FleetTables.of(spark, root)
     a, _ = resolve(as_of)
     return (
-        _backup_rows(t, shift_days(a, -29), a)
+        backup_rows(t, shift_days(a, -29), a)
         .select(
             "accountid",
             "dbinstanceidentifier",
@@ -283,7 +284,7 @@ def latest_months(t: FleetTables, as_of: date, count: int = 2) -> list[date]:
         rows = instances_in_window(t.instances, None, None).filter(day_text("collection_date") <= F.lit(as_of.isoformat()))
         days = rows.select(day_date("collection_date").alias("collection_day"))
     else:
-        days = _backup_rows(t).filter(F.col("collection_day") <= F.lit(as_of)).select("collection_day")
+        days = backup_rows(t).filter(F.col("collection_day") <= F.lit(as_of)).select("collection_day")
     months = days.select(F.trunc("collection_day", "month").alias("month")).dropna().distinct()
     return [r.month for r in months.orderBy(F.col("month").desc()).limit(count).collect()]
 
@@ -300,7 +301,7 @@ def backup_movers(spark: SparkSession, root: str, as_of: date | str | None = Non
     months = latest_months(t, a)
     first = min(months) if months else a
     last = min(a, add_months(max(months), 1) - timedelta(days=1)) if months else a
-    rows = _backup_rows(t, first, last).filter(F.col("collection_day") <= F.lit(a))
+    rows = backup_rows(t, first, last).filter(F.col("collection_day") <= F.lit(a))
     monthly = rows.groupBy("accountname", F.trunc("collection_day", "month").alias("month")).agg(
         _avg_fresh().alias("coverage")
     )
@@ -328,7 +329,7 @@ def backup_month_to_date(spark: SparkSession, root: str, day: date | str | None
     cur_start = d.replace(day=1)
     prev_start = months_before(cur_start, 1)
     prev_end = months_before(d, 1)
-    rows = _backup_rows(t, prev_start, d)
+    rows = backup_rows(t, prev_start, d)
     fresh = F.col("fresh").cast("double")
     day_col = F.col("collection_day")
     in_cur = day_col.between(F.lit(cur_start), F.lit(d))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions import posture as P
@@ -26,6 +26,7 @@ from fleetlens.operators.inventory import (
 from fleetlens.operators.maintenance import maintenance_view_columns, pending_flag, with_maintenance
 from fleetlens.operators.membership import cluster_instance_map as build_cluster_instance_map
 from fleetlens.operators.membership import cluster_membership as build_cluster_membership
+from fleetlens.operators.numbering import page_of
 from fleetlens.operators.tags import tags_view as build_tags_view
 from fleetlens.operators.filters import INVENTORY_COLUMNS, filter_list, filter_scope
 from fleetlens.operators.tags import with_tag
@@ -49,7 +50,9 @@ DAY_ROW_COLUMNS = [
 ]
 
 
-def _rows(t: FleetTables, first: date, last: date | None = None, lifecycles: bool = False, as_of: date | None = None) -> DataFrame:
+def inventory_rows(t: FleetTables, first: date, last: date | None = None, lifecycles: bool = False, as_of: date | None = None) -> DataFrame:
+    """Instance rows of the days from ``first`` to ``last`` with account names
+    and catalog facts, within the tables' scope."""
     rows = enrich_instances(
         instances_in_window(t.instances, first, last or first, t.day_partitions),
         t.membership_source,
@@ -65,8 +68,8 @@ def _rows(t: FleetTables, first: date, last: date | None = None, lifecycles: boo
 def scoped(t: FleetTables, rows: DataFrame) -> DataFrame:
     """Apply the tables' report scope to inventory rows (with account names)."""
     rows = filter_scope(rows, t.scope, INVENTORY_COLUMNS)
-    if t.scope is not None and t.scope.tag:
-        rows = with_tag(rows, build_tags_view(t.instances), t.scope.tag)
+    if t.scope is not None and t.scope.carried_tags():
+        rows = with_tag(rows, build_tags_view(t.instances), *t.scope.carried_tags())
     return rows
 
 
@@ -80,8 +83,8 @@ def scoped_instances(t: FleetTables) -> DataFrame:
     if t.scope.account_names:
         named = filter_list(t.organization, "name", t.scope.account_names).select(F.col("id").alias("accountid"))
         rows = rows.join(named, "accountid", "left_semi")
-    if t.scope.tag:
-        rows = with_tag(rows, build_tags_view(t.instances), t.scope.tag)
+    if t.scope.carried_tags():
+        rows = with_tag(rows, build_tags_view(t.instances), *t.scope.carried_tags())
     return rows
 
 
@@ -166,7 +169,7 @@ def fleet_kpis(spark: SparkSession, root: str, day: date | str | None = None, as
     """Distinct instances, accounts, regions, engines and classes on one day."""
     t = FleetTables.of(spark, root)
     _, d = resolve(as_of, day)
-    return _rows(t, d).agg(
+    return inventory_rows(t, d).agg(
         instance_count().alias("total_instances"),
         F.count_distinct("accountid").alias("total_accounts"),
         F.count_distinct("region").alias("total_regions"),
@@ -180,7 +183,7 @@ def instances_by_account_region(spark: SparkSession, root: str, day: date | str
     t = FleetTables.of(spark, root)
     _, d = resolve(as_of, day)
     return (
-        _rows(t, d)
+        inventory_rows(t, d)
         .groupBy("accountname", "region")
         .agg(instance_count().alias("instances"))
         .orderBy(F.col("instances").desc(), "accountname", "region")
@@ -191,7 +194,7 @@ def instances_by_account_engine(spark: SparkSession, root: str, day: date | str
     """Distinct instances per account name and engine on one day."""
     t = FleetTables.of(spark, root)
     _, d = resolve(as_of, day)
-    return _rows(t, d).groupBy("accountname", "engine").agg(instance_count().alias("instances"))
+    return inventory_rows(t, d).groupBy("accountname", "engine").agg(instance_count().alias("instances"))
 
 
 def fleet_distribution(
@@ -202,7 +205,7 @@ def fleet_distribution(
     column = {"account": "accountname", "region": "region"}[by]
     t = FleetTables.of(spark, root)
     _, d = resolve(as_of, day)
-    rows = _rows(t, d)
+    rows = inventory_rows(t, d)
     groups = rows.groupBy(F.col(column).alias("group_value")).agg(
         F.count(F.lit(1)).alias("row_count"), instance_count().alias("instances")
     )
@@ -217,7 +220,7 @@ def engine_mix(spark: SparkSession, root: str, day: date | str | None = None, as
     """Inventory rows per engine on one day, engines in descending order."""
     t = FleetTables.of(spark, root)
     _, d = resolve(as_of, day)
-    return _rows(t, d).groupBy("engine").agg(F.count(F.lit(1)).alias("row_count")).orderBy(F.col("engine").desc())
+    return inventory_rows(t, d).groupBy("engine").agg(F.count(F.lit(1)).alias("row_count")).orderBy(F.col("engine").desc())
 
 
 def dimension_column(dimension: str) -> F.Column:
@@ -236,7 +239,7 @@ def daily_instance_counts(spark: SparkSession, root: str, dimension: str = "engi
     """Rows per collection day and chosen dimension over the last 30 days."""
     t = FleetTables.of(spark, root)
     a, _ = resolve(as_of)
-    rows = _rows(t, shift_days(a, -29), a)
+    rows = inventory_rows(t, shift_days(a, -29), a)
     return (
         rows.groupBy(day_date("collection_date").alias("collection_day"), dimension_column(dimension).alias("dimension_value"))
         .agg(F.count(F.lit(1)).alias("row_count"))
@@ -248,7 +251,7 @@ def inventory_history(spark: SparkSession, root: str, as_of: date | str | None =
     """Sixty days of instance collections with latest-version and backup status."""
     t = FleetTables.of(spark, root)
     a, _ = resolve(as_of)
-    rows = _rows(t, shift_days(a, -59), a)
+    rows = inventory_rows(t, shift_days(a, -59), a)
     return rows.select(
         "accountid",
         "accountname",
@@ -314,7 +317,7 @@ def version_compliance_detail(
     """Per instance on one day: current and target versions and verdicts."""
     t = FleetTables.of(spark, root)
     _, d = resolve(as_of, day)
-    rows = _compliance(_rows(t, d), major_lag, minor_lag, minor_rule).withColumns(
+    rows = _compliance(inventory_rows(t, d), major_lag, minor_lag, minor_rule).withColumns(
         {"collection_day": day_date("collection_date"), "current_minor_version": F.col("engineversion")}
     )
     return rows.select(*COMPLIANCE_COLUMNS).distinct()
@@ -331,18 +334,12 @@ def version_compliance_page(
     page_size: int = 100,
     minor_rule: str = "text",
 ) -> DataFrame:
-    """One page of the compliance table in a fixed total order.
-
-    The sort is a top-k of ``page * page_size`` rows (each task keeps that
-    many, then one task numbers them), so early pages are cheap and a page
-    deep into a very large day costs in proportion to its position.
-    """
+    """One page of the compliance table in a fixed total order; every page
+    costs the same, however deep it lies."""
     detail = version_compliance_detail(spark, root, major_lag, minor_lag, day, as_of, minor_rule)
     lead = ["accountid", "region", "dbinstanceidentifier"]
     order = [F.col(c).asc_nulls_last() for c in lead + [c for c in COMPLIANCE_COLUMNS if c not in lead]]
-    head = detail.orderBy(*order).limit(page * page_size)
-    numbered = head.withColumn("row_number", F.row_number().over(Window.orderBy(*order)).cast("long"))
-    return numbered.filter(F.col("row_number") > (page - 1) * page_size).select(
+    return page_of(detail, order, page, page_size).select(
         "row_number", "accountid", "region", "dbinstanceidentifier", "major_status", "minor_status"
     )
 
@@ -359,7 +356,7 @@ def version_kpis(
     """Auto-upgrade, major and minor compliance and extended-support gauges."""
     t = FleetTables.of(spark, root)
     a, d = resolve(as_of, day)
-    rows = _compliance(_rows(t, d, lifecycles=True, as_of=a), major_lag, minor_lag, minor_rule)
+    rows = _compliance(inventory_rows(t, d, lifecycles=True, as_of=a), major_lag, minor_lag, minor_rule)
     counts = rows.agg(
         instance_count().alias("instances"),
         F.count_if(F.coalesce(F.col("autominorversionupgrade"), F.lit(False))).alias("auto_minor_count"),
@@ -386,7 +383,7 @@ def support_summary(spark: SparkSession, root: str, day: date | str | None = Non
     t = FleetTables.of(spark, root)
     a, d = resolve(as_of, day)
     return (
-        _rows(t, d, lifecycles=True, as_of=a)
+        inventory_rows(t, d, lifecycles=True, as_of=a)
         .select(
             "accountid",
             "accountname",
@@ -411,7 +408,7 @@ def pending_maintenance(spark: SparkSession, root: str, day: date | str = "2024-
     t = FleetTables.of(spark, root)
     _, d = resolve(None, day)
     actions = instances_in_window(t.maintenance_actions, d, d, t.day_partitions)
-    rows = with_maintenance(_rows(t, d), actions)
+    rows = with_maintenance(inventory_rows(t, d), actions)
     keys = [
         "accountid",
         "accountname",
@@ -435,7 +432,7 @@ def security_kpis(spark: SparkSession, root: str, day: date | str | None = None,
     """Public, unencrypted, multi-AZ, advanced-insights and certificate gauges."""
     t = FleetTables.of(spark, root)
     a, d = resolve(as_of, day)
-    rows = _rows(t, d)
+    rows = inventory_rows(t, d)
     counts = rows.agg(
         instance_count().alias("instances"),
         F.sum(P.public_flag()).cast("long").alias("public_count"),
@@ -464,7 +461,7 @@ def certificate_status_detail(spark: SparkSession, root: str, day: date | str |
     a, d = resolve(as_of, day)
     validtill = F.col("certificatedetails.validtill")
     return (
-        _rows(t, d)
+        inventory_rows(t, d)
         .select(
             "accountid",
             "dbinstanceidentifier",
@@ -488,7 +485,7 @@ def resilience_config_detail(spark: SparkSession, root: str, day: date | str | N
     t = FleetTables.of(spark, root)
     _, d = resolve(as_of, day)
     return (
-        _rows(t, d)
+        inventory_rows(t, d)
         .select(
             "accountid",
             "accountname",
@@ -512,7 +509,7 @@ def encryption_by_engine(spark: SparkSession, root: str, day: date | str | None
     t = FleetTables.of(spark, root)
     _, d = resolve(as_of, day)
     return (
-        _rows(t, d)
+        inventory_rows(t, d)
         .groupBy("engine", P.encryption_status().alias("encryption_status"))
         .agg(F.count("storageencrypted").alias("encrypted_rows"))
     )
@@ -524,7 +521,7 @@ def auto_backup_by_engine(spark: SparkSession, root: str, day: date | str | None
     t = FleetTables.of(spark, root)
     _, d = resolve(as_of, day)
     retention = F.col("backupretentionperiod")
-    counts = _rows(t, d).groupBy("engine").agg(
+    counts = inventory_rows(t, d).groupBy("engine").agg(
         F.count_if(F.coalesce(retention >= 1, F.lit(False))).alias("enabled_rows"),
         F.count_if(F.coalesce(retention == 0, F.lit(False))).alias("disabled_rows"),
         instance_count().alias("instances"),
@@ -537,7 +534,7 @@ def auto_backup_status_14d(spark: SparkSession, root: str, as_of: date | str | N
     t = FleetTables.of(spark, root)
     a, _ = resolve(as_of)
     return (
-        _rows(t, shift_days(a, -13), a)
+        inventory_rows(t, shift_days(a, -13), a)
         .groupBy("engine", P.backup_status().alias("backup_status"))
         .agg(instance_count().alias("instances"))
     )
@@ -586,7 +583,7 @@ def instance_details(spark: SparkSession, root: str, day: date | str | None = No
     t = FleetTables.of(spark, root)
     _, d = resolve(as_of, day)
     return (
-        _rows(t, d)
+        inventory_rows(t, d)
         .select(
             "accountid",
             "accountname",
@@ -608,7 +605,7 @@ def encryption_status_detail(spark: SparkSession, root: str, day: date | str | N
     t = FleetTables.of(spark, root)
     _, d = resolve(as_of, day)
     return (
-        _rows(t, d)
+        inventory_rows(t, d)
         .select(
             "accountid",
             "dbinstanceidentifier",
@@ -631,7 +628,7 @@ def auto_backup_detail(spark: SparkSession, root: str, day: date | str | None =
     t = FleetTables.of(spark, root)
     _, d = resolve(as_of, day)
     return (
-        _rows(t, d)
+        inventory_rows(t, d)
         .select(
             "accountid",
             "accountname",

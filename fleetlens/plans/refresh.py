@@ -127,20 +127,25 @@ def publish(views: dict[str, DataFrame], out_root: str, parallel: bool = True) -
     return paths
 
 
-def fleet_refresh(spark: SparkSession, root: str, out_root: str | None = None, as_of: date | str | None = None) -> DataFrame:
-    """Refresh every view and dataset; returns one row per dataset with its
-    path and row count (counted from the written files)."""
-    a, _ = resolve(as_of)
-    t = FleetTables.of(spark, root)
-    views = build_views(t, a)
+def refresh_datasets(t: FleetTables, as_of: date, target: str) -> dict[str, str]:
+    """Build and register every view and write the six datasets under
+    ``target``; returns their paths."""
+    views = build_views(t, as_of)
     register_views(views)
-    target = out_root or f"{scratch_root(spark)}/fleet-refresh-{uuid.uuid4().hex}"
     try:
         # fill the shared rows once, before the concurrent writes read them
         views["_shared_rows"].count()
-        paths = publish(views, target)
+        return publish(views, target)
     finally:
         release(views)
+
+
+def fleet_refresh(spark: SparkSession, root: str, out_root: str | None = None, as_of: date | str | None = None) -> DataFrame:
+    """Refresh every view and dataset; returns one row per dataset with its
+    path and row count (counted from the written files)."""
+    a, _ = resolve(as_of)
+    target = out_root or f"{scratch_root(spark)}/fleet-refresh-{uuid.uuid4().hex}"
+    paths = refresh_datasets(FleetTables.of(spark, root), a, target)
     counts = [
         spark.read.parquet(path).groupBy().count().select(F.lit(name).alias("dataset"), F.lit(path).alias("path"), F.col("count").alias("rows"))
         for name, path in paths.items()
