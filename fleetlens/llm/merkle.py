@@ -19,6 +19,8 @@ from fleetlens.operators.numbering import numbered_rows
 _RUN_BITS = 3
 #: Levels that one block climbs; it holds ``8 ** 3`` nodes.
 BLOCK_LEVELS = 3
+#: Parts in which the nodes of one tree are joined with its size.
+SPREAD = 64
 #: Characters of a digest.
 _WIDTH = 64
 _RUN = _WIDTH << _RUN_BITS
@@ -56,16 +58,20 @@ def _siblings(level: Column, at: Column) -> Column:
 
 
 def tree_paths(nodes: DataFrame) -> DataFrame:
-    """``nodes(tree, place, digest, item)`` with ``path`` and ``root``.
+    """``(tree, place, digest, item, path, root)`` for the nodes of each tree.
 
-    ``place`` counts a tree's nodes from 0; ``item`` is any column to carry
-    along.  The path holds one pair of sibling strings for each level up to the
-    tree's root; a tree of one node is its own root and has an empty path.
+    ``nodes(tree, row_number, digest, item)`` are numbered tree by tree; ``item``
+    is any column to carry along.  The path holds one pair of sibling strings for
+    each level up to the tree's root; a tree of one node is its own root and has
+    an empty path.
     """
-    sizes = nodes.groupBy("tree").agg(F.count("*").alias("n"))
+    sizes = nodes.groupBy("tree").agg(F.min("row_number").alias("first"), F.count("*").alias("n"))
     # a tree of n nodes has as many levels above them as n - 1 has octal digits
     levels = F.when(F.col("n") > 1, F.length(F.conv((F.col("n") - 1).cast("string"), 10, 8))).otherwise(0)
-    return _climb(nodes.join(sizes.select("tree", levels.alias("levels")), "tree"))
+    # a tree with most of the nodes meets its size in many tasks
+    sizes = sizes.select("tree", "first", levels.alias("levels"), F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("_part"))
+    sized = nodes.withColumn("_part", (F.col("row_number") % SPREAD).cast("int")).join(sizes, ["tree", "_part"])
+    return _climb(sized.select("tree", (F.col("row_number") - F.col("first")).alias("place"), "digest", "item", "levels"))
 
 
 def _climb(nodes: DataFrame) -> DataFrame:
@@ -116,15 +122,9 @@ def dataset_manifest(rows: DataFrame) -> DataFrame:
     named = F.coalesce(F.concat(F.lit("="), F.col("tree")), F.lit("")).alias("tree")
     leaves = written(rows.select(named, "key", F.col("leaf").alias("digest"), "item"), "merkle-leaves")
     ordered = numbered_rows(leaves, ["tree", "key", "digest"])
-    first = ordered.groupBy("tree").agg(F.min("row_number").alias("first"))
-    place = (F.col("row_number") - F.col("first")).alias("place")
-    below = tree_paths(ordered.join(first, "tree").select("tree", place, "digest", "item"))
+    below = tree_paths(ordered)
     roots = below.where("place = 0").select(F.col("root").alias("digest"), F.col("tree").alias("item"))
-    above = tree_paths(
-        numbered_rows(roots, ["item"]).select(
-            F.lit("").alias("tree"), (F.col("row_number") - 1).alias("place"), "digest", "item"
-        )
-    ).select(F.col("item").alias("tree"), F.col("path").alias("above"), F.col("root").alias("whole"))
+    above = tree_paths(numbered_rows(roots, ["item"]).withColumn("tree", F.lit(""))).select(F.col("item").alias("tree"), F.col("path").alias("above"), F.col("root").alias("whole"))
     return below.join(above, "tree").select(
         "item",
         F.col("digest").alias("leaf"),

@@ -267,9 +267,20 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
 
 
 def distinct_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """The rows of ``docs`` that stand for their class: of near-duplicates, the smallest doc_id."""
-    kept = near_duplicates(docs, size, percent).where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """One row of ``docs`` for each class of near-duplicates: that of the smallest doc_id.
+
+    Rows with an equal doc_id are one document, of which one row stays.  Those
+    without take part by their text, so that one of each such text stays unless
+    another document is like it.  Texts without words are like no other.
+    """
+    # above the ids that tables use, so that a document with an id stands for its class
+    unnamed = F.shiftrightunsigned(F.xxhash64("text"), 2) + (1 << 62)
+    named = docs.withColumn("_id", F.coalesce("doc_id", unnamed))
+    classes = near_duplicates(named.select(F.col("_id").alias("doc_id"), "text"), size, percent)
+    kept = written(classes.where("doc_id = component_id").groupBy(F.col("doc_id").alias("_id")).count(), "kept")
+    once = named.join(kept.where("count = 1"), "_id", "left_semi")
+    several = named.join(kept.where("count > 1"), "_id", "left_semi").dropDuplicates(["_id"])
+    return once.union(several).select(docs.columns)
 
 
 def document_classes(spark: SparkSession, root: str) -> DataFrame:

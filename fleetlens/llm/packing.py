@@ -15,16 +15,19 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetlens.llm.common import read_table, written
+from fleetlens.llm.common import read_table, release_memory, written
 from fleetlens.llm.token_ids import library_encoder, shared_tokenizer
 
 SEQUENCE_TOKENS = 2048
 #: Rows of one length that one task numbers at most, about.
 NUMBERED_TOGETHER = 50_000
+#: Tenths of the planned sequences that are filled as planned.  The program counts
+#: pieces longer than they are, so it opens too many; the last ones are filled best-fit.
+PLANNED_TENTHS = 9
 
 
 class Placement(NamedTuple):
@@ -92,6 +95,12 @@ def plan_sequences(counts: dict[int, int], capacity: int, groups: int = 96, smal
         used[length] += count
         left[length] -= count
 
+    def longest(room: int) -> int | None:
+        return next((length for length in left if length <= room and left[length]), None)
+
+    def of_group(g: int) -> int | None:
+        return next((length for length in members[g] if left[length]), None)
+
     large = np.array([length for length in left if length > small])
     if len(large):
         many = np.array([left[length] for length in large])
@@ -100,19 +109,22 @@ def plan_sequences(counts: dict[int, int], capacity: int, groups: int = 96, smal
         sizes = np.array([large[group == g].max() for g in range(group.max() + 1)])
         demand = np.bincount(group, weights=many)
         members = [large[group == g].tolist() for g in range(len(sizes))]
-        for pattern, copies in configurations(sizes, demand, capacity):
+        for pattern, planned in configurations(sizes, demand, capacity):
+            copies = planned * PLANNED_TENTHS // 10
+            if not copies:
+                continue
             runs = [(sequences, copies, 0)]
             sequences += copies
-            for g in np.repeat(np.arange(len(sizes)), pattern):
+            slots = np.repeat(np.arange(len(sizes)), pattern).tolist()
+            for i, g in enumerate(slots):
                 filled = []
                 for first, n, full in runs:
                     while n:
-                        while members[g] and not left[members[g][0]]:
-                            members[g].pop(0)
-                        if not members[g]:
+                        # the last place goes to the longest piece that its sequence has room for
+                        length = longest(capacity - full) if i == len(slots) - 1 else of_group(g)
+                        if length is None:
                             filled.append((first, n, full))
                             break
-                        length = members[g][0]
                         k = min(n, left[length])
                         put(length, k, 1, first, full)
                         filled.append((first, k, full + length))
@@ -183,26 +195,29 @@ def cut_pieces(docs: DataFrame, end_id: int, capacity: int = SEQUENCE_TOKENS, fo
     shared = shared_tokenizer(docs.sparkSession, folder)
     end, step = end_id.to_bytes(4, "little"), 4 * capacity
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    schema = "doc_id long, piece int, start long, length long, ids binary"
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
         encoder = library_encoder(shared.value)
         for batch in batches:
             for at in range(0, len(batch), 500):
-                part = batch.iloc[at : at + 500]
+                # only these texts are held as Python strings
+                doc_ids, texts = (column.slice(at, 500).to_pylist() for column in batch.columns)
                 rows = [
                     (doc_id, start // step, start // 4, (len(piece := ids[start : start + step])) // 4, piece)
-                    for doc_id, text_ids in zip(
-                        part["doc_id"].tolist(), encoder.encode(part["text"].tolist()), strict=True
-                    )
+                    for doc_id, text_ids in zip(doc_ids, encoder.encode(texts), strict=True)
                     for ids in (text_ids + end,)
                     for start in range(0, len(ids), step)
                 ]
-                yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids"])
-
-    return (
-        docs.where("doc_id IS NOT NULL")
-        .select("doc_id", "text")
-        .mapInPandas(cut, "doc_id long, piece int, start long, length long, ids binary")
-    )
+                columns = zip(*rows, strict=True)
+                types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()]
+                yield pa.record_batch(
+                    [pa.array(column, kind) for column, kind in zip(columns, types, strict=True)],
+                    names=["doc_id", "piece", "start", "length", "ids"],
+                )
+
+    return docs.where("doc_id IS NOT NULL").select("doc_id", "text").mapInArrow(cut, schema)
 
 
 def pack_documents(docs: DataFrame, end_id: int = 0, folder: str | None = None) -> DataFrame:
