@@ -47,4 +47,5 @@ def page_of(rows: DataFrame, order: list[str | Column], page: int, page_size: in
 
     A page costs the same wherever it lies; only its own rows come together."""
     last = page * page_size
-    return numbered_rows(rows, order).where(F.col("row_number").between(last - page_size + 1, last))
+    here = F.col("row_number").between(last - page_size + 1, last)
+    return numbered_rows(rows, order).where(here).orderBy("row_number")

@@ -137,3 +137,19 @@ def test_infer_snapshots_keeps_values_of_keys_that_differ_by_case(spark, scratch
     df = infer_snapshots(spark, root)
     assert {r.engine for r in df.collect()} == {"mysql", "postgres"}
     assert df.columns.count("engine") == 1
+
+
+def test_stored_schema_is_extended_by_new_files_only(spark, scratch_dir):
+    root, store = _fresh(scratch_dir, "growing"), os.path.join(_fresh(scratch_dir, "schema"), "store")
+    first = os.path.join(root, "payer_id=01", "year=2024", "month=09", "day=01")
+    _write_lines(first, [{"DBInstanceIdentifier": "a", "AllocatedStorage": 5, "Endpoint": {"Port": 1}}])
+    assert infer_snapshots(spark, root, schema_store=store).count() == 1
+    # old files are not read for their types again
+    for name in os.listdir(first):
+        os.utime(os.path.join(first, name), (0, 0))
+    assert infer_snapshots(spark, root, schema_store=store).first().allocatedstorage == 5
+    second = os.path.join(root, "payer_id=01", "year=2024", "month=10", "day=01")
+    _write_lines(second, [{"DBInstanceIdentifier": "b", "AllocatedStorage": 2.5, "Endpoint": {"Address": "x"}, "New": True}])
+    got = {r.dbinstanceidentifier: r for r in infer_snapshots(spark, root, schema_store=store).collect()}
+    assert (got["a"].allocatedstorage, got["b"].allocatedstorage) == (5.0, 2.5)
+    assert (got["a"].endpoint.port, got["b"].endpoint.address, got["a"].new, got["b"].new) == (1, "x", None, True)
