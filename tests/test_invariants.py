@@ -79,7 +79,7 @@ def test_a_window_without_rows_still_has_its_total(spark, tables):
 
 
 def test_calendar_means_equal_those_of_the_rows(spark, tables):
-    rows = backup_reports._backup_rows(tables, AS_OF, AS_OF)
+    rows = backup_reports.backup_rows(tables, AS_OF, AS_OF)
     total = backup_reports.backup_calendar(spark, tables.root, AS_OF).where(
         "accountid IS NULL AND accountname IS NULL AND dbinstanceidentifier IS NULL AND region IS NULL"
     )

@@ -84,7 +84,7 @@ def test_day_partition_pruning_keeps_results(spark, root, scratch_dir):
         writer.parquet(table_path(copy, name))
 
     pruned = FleetTables(spark, copy, day_partitions=True)
-    plan = _plan(backup_reports._backup_rows(pruned, date(2024, 11, 18), date(2024, 12, 1)))
+    plan = _plan(backup_reports.backup_rows(pruned, date(2024, 11, 18), date(2024, 12, 1)))
     assert plan.count("PartitionFilters: [(concat_ws(-, year") >= 3
     for job in (inventory_reports.fleet_kpis, inventory_reports.version_kpis, backup_reports.backup_kpis, backup_reports.backup_calendar):
         plain = sorted(map(tuple, job(spark, root).collect()), key=repr)
