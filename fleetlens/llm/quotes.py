@@ -8,7 +8,7 @@ the one replied to.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.llm.common import written
@@ -18,12 +18,16 @@ _MARKS = r"^(?:\s*>)+"
 _ANNOUNCEMENT = r"(?i)^\s*on .+ wrote:\s*$"
 
 
+def _said(line: Column) -> Column:
+    """A line's text without quote marks, in lower case with single spaces."""
+    return F.lower(F.trim(F.regexp_replace(F.regexp_replace(line, _MARKS, ""), r"\s+", " ")))
+
+
 def message_lines(messages: DataFrame) -> DataFrame:
     """``(conv_id, turn, level, chars, passage)`` for every line with text:
     level 0 for a message's own lines, 1 for what it quotes, 2 for quotes in
     the quote; ``passage`` is the hash of the text in lower case with single spaces."""
     line = F.col("line")
-    text = F.lower(F.trim(F.regexp_replace(F.regexp_replace(line, _MARKS, ""), r"\s+", " ")))
     return (
         messages.where("conv_id IS NOT NULL AND turn IS NOT NULL")
         .select("conv_id", "turn", F.explode(F.split("text", "\n")).alias("line"))
@@ -31,7 +35,7 @@ def message_lines(messages: DataFrame) -> DataFrame:
             "conv_id",
             "turn",
             F.length(F.regexp_replace(F.regexp_extract(line, _MARKS, 0), r"\s", "")).alias("level"),
-            text.alias("said"),
+            _said(line).alias("said"),
         )
         .where("said <> ''")
         .select("conv_id", "turn", "level", F.length("said").alias("chars"), F.xxhash64("said").alias("passage"))
@@ -39,9 +43,10 @@ def message_lines(messages: DataFrame) -> DataFrame:
 
 
 def quote_links(messages: DataFrame) -> DataFrame:
-    """``(conv_id, turn, reply_to, n_quoted, n_linked)`` for messages with
+    """``(conv_id, turn, reply_to, n_quoted, n_linked, linked)`` for messages with
     quotes: the earlier turn replied to, or null if no quoted line is found in
-    any, the number of quoted lines and how many of them were found.
+    any, the number of quoted lines, how many of them were found, and the hashes
+    of those.
 
     A line that several earlier messages wrote belongs to the latest.  Of
     several quoted messages the one with most quoted characters at the
@@ -55,8 +60,9 @@ def quote_links(messages: DataFrame) -> DataFrame:
     source = F.max(F.when(F.col("level") == 0, F.col("turn"))).over(earlier)
     quoted = lines.withColumn("source", source).where("level > 0")
     by_source = quoted.groupBy("conv_id", "turn", "level", "source").agg(
-        F.sum("chars").alias("chars"), F.count("*").alias("n")
+        F.sum("chars").alias("chars"), F.count("*").alias("n"), F.collect_set("passage").alias("passages")
     )
+    found = F.collect_list(F.when(F.col("source").isNotNull(), F.col("passages")))
     best = F.max(
         F.when(F.col("source").isNotNull(), F.struct(-F.col("level"), F.col("chars"), F.col("source").alias("source")))
     )
@@ -64,6 +70,7 @@ def quote_links(messages: DataFrame) -> DataFrame:
         best["source"].alias("reply_to"),
         F.sum("n").alias("n_quoted"),
         F.coalesce(F.sum(F.when(F.col("source").isNotNull(), F.col("n"))), F.lit(0)).alias("n_linked"),
+        F.flatten(found).alias("linked"),
     )
 
 
@@ -101,13 +108,23 @@ def link_quotes(messages: DataFrame) -> DataFrame:
     began the chain and ``depth`` its number of replies; sorted by ``conv_id,
     thread, turn`` every message follows the one it answers.  Messages without
     linked quotes, and those without conv_id or turn, begin threads of their
-    own.  A null text gives null content; repeated rows are kept.
+    own.  Only quoted lines that were found in earlier messages are taken out,
+    with the announcements of these quotes: other lines that begin with ``>``
+    are the message's own.  A null text gives null content; repeated rows are kept.
     """
-    own = F.filter(F.split("text", "\n"), lambda line: ~line.rlike(_MARKS) & ~line.rlike(_ANNOUNCEMENT))
+
+    def taken_over(line: Column) -> Column:
+        text = _said(line)
+        quote = line.rlike(_MARKS) & ((text == "") | F.array_contains("linked", F.xxhash64(text)))
+        return quote | line.rlike(_ANNOUNCEMENT)
+
+    lines = F.split("text", "\n")
+    own = F.when(F.col("n_linked") > 0, F.filter(lines, lambda line: ~taken_over(line))).otherwise(lines)
     links = written(quote_links(messages), "quote-links")
     return (
-        messages.select("conv_id", "turn", "role", F.trim(F.array_join(own, "\n")).alias("content"))
+        messages.select("conv_id", "turn", "role", "text")
         .join(links, ["conv_id", "turn"], "left")
+        .withColumn("content", F.trim(F.array_join(own, "\n")))
         .join(reply_chains(links), ["conv_id", "turn"], "left")
         .select(
             "conv_id",
