@@ -77,27 +77,35 @@ def quote_links(messages: DataFrame) -> DataFrame:
 def reply_chains(links: DataFrame) -> DataFrame:
     """``(conv_id, turn, thread, depth)`` for messages that reply to another:
     the turn that began their chain of replies and the number of replies since.
-    Each step doubles the distance looked back, so few steps do for long chains."""
-    chains = written(
-        links.where("reply_to IS NOT NULL").select("conv_id", "turn", F.col("reply_to").alias("thread"), F.lit(1).alias("depth")),
+    Each step doubles the distance looked back and goes on only with messages
+    that have not come to the beginning, so that a few long chains cost little."""
+    moving = written(
+        links.where("reply_to IS NOT NULL").select(
+            "conv_id", "turn", F.col("reply_to").alias("thread"), F.lit(1).alias("depth"), F.lit(False).alias("done")
+        ),
         "chains",
     )
-    while True:
-        above = chains.select("conv_id", F.col("turn").alias("thread"), F.col("thread").alias("up"), F.col("depth").alias("more"))
-        joined = chains.join(above, ["conv_id", "thread"], "left")
-        longer = written(
-            joined.select(
+    finished = moving.where("done")
+    while not moving.isEmpty():
+        above = moving.union(finished).select(
+            "conv_id",
+            F.col("turn").alias("thread"),
+            F.col("thread").alias("up"),
+            F.col("depth").alias("more"),
+            F.col("done").alias("top"),
+        )
+        stepped = written(
+            moving.join(above, ["conv_id", "thread"], "left").select(
                 "conv_id",
                 "turn",
                 F.coalesce("up", "thread").alias("thread"),
                 (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
-                F.col("up").isNotNull().alias("moved"),
+                F.coalesce("top", F.lit(True)).alias("done"),
             ),
             "chains",
         )
-        chains = longer.drop("moved")
-        if longer.where("moved").isEmpty():
-            return chains
+        finished, moving = finished.union(stepped.where("done")), stepped.where("NOT done")
+    return finished.drop("done")
 
 
 def link_quotes(messages: DataFrame) -> DataFrame:

@@ -20,3 +20,11 @@ def test_only_quotes_of_earlier_messages_are_taken_out(spark):
         (2, 0): ("On Monday Kim wrote:\n> nothing that is here", None, 1, 0),
         (2, 1): (None, None, 0, 0),
     }
+
+
+def test_long_chains_lead_to_their_beginning(spark):
+    messages = [(1, i, "user", f"> Message {i - 1}\nMessage {i}" if i else "Message 0") for i in range(21)]
+    messages += [(2, 0, "user", "Hello"), (2, 1, "user", "> Hello\nYes")]
+    df = spark.createDataFrame(messages, "conv_id long, turn long, role string, text string")
+    got = {(r.conv_id, r.turn): (r.thread, r.depth) for r in link_quotes(df).collect()}
+    assert got == {(conv_id, turn): (0, turn) for conv_id, turn, *_ in messages}
