@@ -212,17 +212,26 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     docs = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
 
     def digest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            sets = [ngram_set(text, size) for text in batch["text"]]
+            whole = [xxhash.xxh64_intdigest(grams.tobytes()) - (1 << 63) for grams in sets]
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "set_id": whole, "n": [len(grams) for grams in sets]})
+
+    def segments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        seen: set[int] = set()  # sets of this task, so that a large group of copies gives few equal keys
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch["doc_id"].tolist(), batch["text"], strict=True):
+            for text in batch["text"]:
                 grams = ngram_set(text, size)
                 whole = xxhash.xxh64_intdigest(grams.tobytes()) - (1 << 63)
-                rows.append((doc_id, whole, len(grams), segment_keys(grams, percent)))
-            yield pd.DataFrame(rows, columns=["doc_id", "set_id", "n", "keys"])
-
-    digests = written(docs.mapInPandas(digest, "doc_id long, set_id long, n long, keys array<long>"), "ngram-digests")
-    sets = digests.where("n > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first("keys").alias("keys"))
-    keyed = sets.select("set_id", F.explode("keys").alias("key"))
+                if whole not in seen:
+                    seen.add(whole)
+                    rows.append((whole, segment_keys(grams, percent)))
+            yield pd.DataFrame(rows, columns=["set_id", "keys"])
+
+    digests = written(docs.mapInPandas(digest, "doc_id long, set_id long, n long"), "ngram-digests")
+    # the keys are many times larger than the rest: they are worked out from the texts and shuffled once, never stored
+    keyed = docs.select("text").mapInPandas(segments, "set_id long, keys array<long>").select("set_id", F.explode("keys").alias("key"))
     least = F.min("set_id").over(Window.partitionBy("key"))
     met = keyed.select(F.col("set_id").alias("a"), least.alias("b")).where("a <> b")
     groups = connected_components(met)
