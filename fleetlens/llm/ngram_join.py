@@ -110,8 +110,12 @@ def segment_keys(grams: np.ndarray, percent: int) -> np.ndarray:
             continue  # equal sets only, or no partner as large
         class_key = np.array([number], dtype=np.uint64) * _ODD[2]
         if laid:
-            # every laying at once: the members of each segment are added up; the last laying may stop midway
+            # a set of n members and a similar one differ in (100 - percent) / percent * n at most, so small sets need
+            # fewer segments; of two sets the one with fewer segments has the first ones of the other
             segments = len(limits) + 1
+            differences = n * (100 - percent) // percent
+            laid = min(laid, int(np.ceil(WIDE_SAME / (1 - 1 / segments) ** differences)))
+            # every laying at once: the members of each segment are added up; the last laying may stop midway
             times = -(-laid // segments)
             layings = np.arange(times, dtype=np.uint64)[:, None]
             dealt = mixed(grams + (layings + np.uint64(1)) * _ODD[0])

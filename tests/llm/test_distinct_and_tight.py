@@ -5,7 +5,9 @@ from __future__ import annotations
 import random
 from collections import Counter
 
-from fleetlens.llm.ngram_join import distinct_documents
+import numpy as np
+
+from fleetlens.llm.ngram_join import distinct_documents, segment_keys
 from fleetlens.llm.packing import plan_sequences
 
 WORDS = "amber brook cedar delta ember frost grove haven inlet jade knoll larch".split()
@@ -30,6 +32,19 @@ def test_one_row_of_each_class_stays(spark):
     )
 
 
+def test_sets_at_the_very_limit_share_keys():
+    rng = np.random.default_rng(6)
+    for n in (40, 99, 100, 101, 240, 305, 700, 1500):
+        for own in (0, n // 9):  # a subset and its superset, then sets of equal size
+            shared = []
+            for _ in range(40):
+                members = rng.permutation(np.unique(rng.integers(0, 1 << 63, 2 * n).astype(np.uint64)))
+                a = np.sort(members[:n])
+                b = np.sort(members[own : n + own] if own else members[: n * 5 // 4])
+                shared.append(len(np.intersect1d(segment_keys(a, 80), segment_keys(b, 80))))
+            assert min(shared) >= 1 and np.mean(shared) >= 12
+
+
 def best_fit_decreasing(lengths: list[int], capacity: int) -> int:
     """Number of sequences when each piece, longest first, goes where least room is left."""
     rooms = Counter()
