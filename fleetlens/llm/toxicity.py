@@ -117,7 +117,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityClassifier:
     order = F.xxhash64("doc_id")
     marked = labels.where("toxic IS NOT NULL AND doc_id IS NOT NULL")
     total, share = marked.agg(F.count("*"), F.avg("toxic")).first()
-    prior = min(max(share if total else 0.05, 0.001), 0.5)
+    prior = min(max(share if total else 0.05, 0.001), 0.999)
     # at most TOXIC_TEXTS and UNLABELLED_TEXTS ids
     toxic = marked.where("toxic = 1").select("doc_id").distinct().orderBy(order, "doc_id").limit(TOXIC_TEXTS)
     others = docs.select("doc_id").where("doc_id IS NOT NULL").orderBy(order, "doc_id").limit(UNLABELLED_TEXTS)

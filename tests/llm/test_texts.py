@@ -193,6 +193,13 @@ def test_toxic_texts_are_found_from_confirmed_and_unlabelled_ones(spark):
     assert kept == {i for i in range(401) if i % 5 or i == 400}
 
 
+def test_score_without_examples_is_the_share_of_toxic_labels(spark):
+    docs = spark.createDataFrame([(1, "a text"), (2, None)], "doc_id long, text string")
+    labels = spark.createDataFrame([(11, 1), (12, 1), (13, 1), (14, 0)], "doc_id long, toxic int")
+    scores = [r.score for r in docs.select(toxicity.toxicity_scorer(docs, labels)("text").alias("score")).collect()]
+    assert all(abs(score - 0.75) < 1e-9 for score in scores)
+
+
 def test_empty_tables_give_empty_results(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, lang string")
     labels = spark.createDataFrame([], "doc_id long, toxic int")
