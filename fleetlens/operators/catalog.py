@@ -30,6 +30,15 @@ def _top_three(ranked: DataFrame, keys: list[str], value: str, prefix: str) -> D
     )
 
 
+def available_majors(engine_versions: DataFrame) -> DataFrame:
+    """Distinct engine and major version of available, non-limitless versions."""
+    return (
+        engine_versions.filter((F.col("status") == "available") & _not_limitless())
+        .select("engine", "majorengineversion")
+        .distinct()
+    )
+
+
 def latest_major_versions(engine_versions: DataFrame) -> DataFrame:
     """Newest, second and third newest available major version per engine.
 
@@ -37,14 +46,9 @@ def latest_major_versions(engine_versions: DataFrame) -> DataFrame:
     integer before the first dot then the one after it, both descending; a
     major whose first part is not an integer ranks after the others.
     """
-    candidates = (
-        engine_versions.filter((F.col("status") == "available") & _not_limitless())
-        .select("engine", "majorengineversion")
-        .distinct()
-    )
     k1, k2 = major_rank_keys("majorengineversion")
     order = Window.partitionBy("engine").orderBy(k1.desc_nulls_last(), k2.desc())
-    ranked = candidates.withColumn("rank", F.dense_rank().over(order))
+    ranked = available_majors(engine_versions).withColumn("rank", F.dense_rank().over(order))
     return _top_three(ranked, ["engine"], "majorengineversion", "latest_major_version")
 
 

@@ -323,6 +323,46 @@ def version_compliance_detail(
     return rows.select(*COMPLIANCE_COLUMNS).distinct()
 
 
+def version_compliance_numeric(
+    spark: SparkSession,
+    root: str,
+    minor_lag: int = 0,
+    day: date | str | None = None,
+    as_of: date | str | None = None,
+) -> DataFrame:
+    """Per instance on one day: whether its minor version meets the target as a
+    number, next to the verdict that compares texts.
+
+    Builds of one version that differ by their suffix only are equal.
+    """
+    detail = version_compliance_detail(spark, root, 0, minor_lag, day, as_of)
+
+    def number(version: str) -> F.Column:
+        plain = F.regexp_replace(version, "(?s)[-_].*", "")
+        named = F.col(version).contains("aurora") | F.col(version).contains("ru-")
+        return F.coalesce(V.version_number(F.when(named, F.col(version)).otherwise(plain)), F.lit(0).cast("long"))
+
+    meets = F.col("target_minor_version").isNull() | (F.col("current_number") >= F.col("target_number"))
+    return (
+        detail.withColumns({"current_number": number("current_minor_version"), "target_number": number("target_minor_version")})
+        .select(
+            "collection_day",
+            "accountid",
+            "accountname",
+            "dbinstanceidentifier",
+            "engine",
+            "region",
+            "current_minor_version",
+            "target_minor_version",
+            "current_number",
+            "target_number",
+            F.when(meets, "True").otherwise("False").alias("minor_status"),
+            F.col("minor_status").alias("text_minor_status"),
+        )
+        .distinct()
+    )
+
+
 def version_compliance_page(
     spark: SparkSession,
     root: str,
