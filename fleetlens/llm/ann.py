@@ -20,8 +20,10 @@ from fleetlens.llm.vectors import bounded_sample, usable_vectors
 
 #: Vectors whose neighbour graph is cut and learned from.
 TRAINING_VECTORS = 20_000
-#: Parts of the graph, a power of two, and how many of them a query is sent to.
-PARTS, PROBES = 32, 22
+#: Most parts of the graph, a power of two, and fewest vectors of the sample in one.
+PARTS, PART_VECTORS = 32, 64
+#: Share of the true neighbours that lie in the parts that a query is sent to.
+RECALL = 0.96
 #: Vectors, and queries, that one task holds at most, about.
 TASK_VECTORS = 8192
 
@@ -109,11 +111,20 @@ class Router:
         return np.argsort(-self.forward((vectors - self.mean) / self.scale)[1], axis=1, kind="stable")[:, :probes]
 
 
-def learn_router(sample: np.ndarray, parts: int, neighbours: int = 20) -> Router:
-    """Cut the sample's neighbour graph into ``parts`` and learn to route."""
+def learn_router(sample: np.ndarray, parts: int, recall: float, neighbours: int = 20) -> tuple[Router, int]:
+    """Cut the sample's neighbour graph into ``parts`` and learn to route.
+
+    Also gives the number of parts to search: so many that, for a tenth of the
+    sample kept from learning, they hold the share ``recall`` of all neighbours."""
     graph = neighbour_graph(sample, min(neighbours, len(sample) - 1))
     votes = neighbour_parts(graph, balanced_parts(sample, graph, parts), parts)
-    return Router(sample, votes / votes.sum(axis=1, keepdims=True))
+    shares = votes / votes.sum(axis=1, keepdims=True)
+    asked = np.arange(len(sample)) % 10 == 0
+    router = Router(sample[~asked], shares[~asked])
+    home = router.route(sample, 1)[:, 0]
+    place = np.argsort(router.route(sample[asked], parts), axis=1)  # of each part in a query's order
+    needed = np.sort(np.take_along_axis(place, home[graph[asked]], axis=1), axis=None)
+    return router, parts if recall >= 1 else int(needed[int(recall * len(needed))]) + 1
 
 
 def nearest(query: np.ndarray, vectors: np.ndarray, ids: np.ndarray, rough: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -131,21 +142,24 @@ def nearest(query: np.ndarray, vectors: np.ndarray, ids: np.ndarray, rough: np.n
 
 
 def search_vectors(
-    vectors: DataFrame, queries: DataFrame, k: int = 20, parts: int = PARTS, probes: int = PROBES
+    vectors: DataFrame, queries: DataFrame, k: int = 20, parts: int = PARTS, recall: float = RECALL
 ) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: for every row of ``queries`` the
     ``k`` rows of ``vectors`` of largest inner product among those searched.
 
     A row is never its own neighbour.  Null vectors, zero vectors and those
-    that hold null or non-finite components take no part.  Tables of no more vectors
-    than one task holds are searched whole.  All vectors must have one length.
+    that hold null or non-finite components take no part.  The table is cut into
+    ``parts`` or, where it is small, into fewer, so that each can be learned; at
+    ``recall`` 1 all of them are searched.  All vectors must have one length.
     """
     spark = vectors.sparkSession
     vectors, queries = (usable_vectors(t.select("vec_id", "embedding")) for t in (vectors, queries))
-    router = None
-    if vectors.limit(TASK_VECTORS + 1).count() > TASK_VECTORS:
-        rows = bounded_sample(vectors, TRAINING_VECTORS).select("embedding").toLocalIterator()
-        router = learn_router(np.array([r["embedding"] for r in rows], dtype=np.float64), parts)
+    rows = bounded_sample(vectors, TRAINING_VECTORS).select("embedding").toLocalIterator()
+    sample = np.array([r["embedding"] for r in rows], dtype=np.float64)
+    while parts > 1 and len(sample) < parts * PART_VECTORS:
+        parts //= 2
+    router, probes = learn_router(sample, parts, recall) if parts > 1 else (None, 1)
+    del sample
 
     def routed(table: DataFrame, most: int) -> DataFrame:
         def route(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -44,14 +44,14 @@ def test_links_of_vectors_that_share_a_direction(spark):
     assert [r.n_links for r in got] == ((points @ points.T >= 0.98).sum(axis=1) - 1).tolist()
 
 
-@pytest.mark.parametrize("most", [8192, 400])
-def test_nearest_vectors(spark, monkeypatch, most):
+@pytest.mark.parametrize(("most", "recall"), [(8192, 1), (400, 1), (8192, 0.95), (400, 0.95)])
+def test_nearest_vectors(spark, monkeypatch, most, recall):
     monkeypatch.setattr(ann, "TASK_VECTORS", most)
     points = vectors(1200)
     rows = [(i, p.tolist(), 0) for i, p in enumerate(points)] + [(2000 + 20 * i, x, 0) for i, x in enumerate(ODD)]
     table = spark.createDataFrame(rows, SCHEMA)
     found: dict[int, list[int]] = {}
-    for r in ann.search_vectors(table, table.where("vec_id % 20 = 0"), k=5, parts=4, probes=3).orderBy("query_id", "rank").collect():
+    for r in ann.search_vectors(table, table.where("vec_id % 20 = 0"), k=5, parts=8, recall=recall).orderBy("query_id", "rank").collect():
         found.setdefault(r.query_id, []).append(r.vec_id)
         assert abs(r.score - points[r.query_id] @ points[r.vec_id]) < 1e-9
     right = 0
@@ -60,4 +60,4 @@ def test_nearest_vectors(spark, monkeypatch, most):
         score[i] = -np.inf
         right += len(set(np.lexsort((np.arange(1200), -score))[:5].tolist()) & set(found[i]))
     assert set(found) == set(range(0, 1200, 20))
-    assert right / 300 >= (1.0 if most > 1200 else 0.9)
+    assert right / 300 >= (1.0 if recall == 1 else 0.9)
