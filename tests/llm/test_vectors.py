@@ -61,3 +61,9 @@ def test_nearest_vectors(spark, monkeypatch, most, recall):
         right += len(set(np.lexsort((np.arange(1200), -score))[:5].tolist()) & set(found[i]))
     assert set(found) == set(range(0, 1200, 20))
     assert right / 300 >= (1.0 if recall == 1 else 0.9)
+
+
+def test_nearest_of_no_vectors(spark):
+    table = spark.createDataFrame([(1, None, 0), (20, [0.0] * 8, 0)], SCHEMA)
+    for vectors in (table, table.limit(0)):
+        assert ann.search_vectors(vectors, vectors).count() == 0
