@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
@@ -37,10 +38,14 @@ def merge_batch(batch: DataFrame, table_path: str) -> None:
     fresh = batch.dropDuplicates(RUN_KEY)
     existing = _existing(batch.sparkSession, table_path, batch.schema)
     if existing is not None:
-        days = fresh.select(*TABLE_PARTITIONS).distinct()
-        known = existing.join(days, TABLE_PARTITIONS, "left_semi").select(*RUN_KEY)
+        # calendar days are few; as plain values they keep the scan to their folders
+        day = F.concat_ws("-", *TABLE_PARTITIONS)
+        dated = F.concat(*TABLE_PARTITIONS).isNotNull()
+        days = [r.day for r in batch.where(dated).select(day.alias("day")).distinct().collect()]
+        known = existing.where(dated & day.isin(days)).select(*RUN_KEY)
         fresh = fresh.join(known, RUN_KEY, "left_anti")
-    fresh.write.mode("append").partitionBy(*TABLE_PARTITIONS).parquet(table_path)
+    # a day's rows together: else every task adds a small file to every day, which all later batches read
+    fresh.hint("rebalance", *TABLE_PARTITIONS).write.mode("append").partitionBy(*TABLE_PARTITIONS).parquet(table_path)
 
 
 def start_inventory_ingest(

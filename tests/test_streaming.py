@@ -4,10 +4,11 @@ rows are made up for the tests."""
 
 from __future__ import annotations
 
+import glob
 import os
 import uuid
 
-from fleetlens.streaming.inventory_stream import read_curated, start_inventory_ingest
+from fleetlens.streaming.inventory_stream import merge_batch, read_curated, start_inventory_ingest
 
 SCHEMA = (
     "accountid string, region string, dbinstanceidentifier string, collection_date string, engine string, "
@@ -42,3 +43,18 @@ def test_stream_dedups_and_resumes(spark, scratch_dir):
         ("i2", "2024-09-01 10:00:00", "09"),
         ("i3", "2024-09-03 10:00:00", "09"),
     ]
+
+
+def test_a_batch_adds_one_file_to_each_day(spark, scratch_dir):
+    table = os.path.join(scratch_dir, f"table-{uuid.uuid4().hex}")
+    rows = [_row(f"i{i}", f"2024-09-0{1 + i % 3} 10:00:00") for i in range(300)]
+    with_setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(with_setting)
+    spark.conf.set(with_setting, "false")  # as with more rows, several tasks have rows of each day
+    try:
+        for _ in range(2):
+            merge_batch(spark.createDataFrame(rows, SCHEMA), table)
+    finally:
+        spark.conf.set(with_setting, before)
+    assert len(glob.glob(f"{table}/*/*/*/*.parquet")) == 3
+    assert spark.read.parquet(table).count() == 300
