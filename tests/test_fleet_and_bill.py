@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from test_report_values import bill, instance, snapshot, written_tables
 
+from fleetlens.operators import costs as O
 from fleetlens.operators.filters import Scope
 from fleetlens.plans import billing_history, cost_allocation, exploration, fleet_changes, inventory_reports, published
 from fleetlens.sources.tables import FleetTables
@@ -208,6 +209,27 @@ def test_only_delivered_periods_are_renewed(spark, root, scratch_dir):
     assert all(os.path.getmtime(f) == time for f, time in before.items())
 
 
+def test_sums_of_the_bill_are_kept_without_its_texts(spark, root):
+    """Texts in every sum would fill the memory of the tasks that read the bill."""
+    lines = FleetTables(spark, root).billing_items.where("line_item_unblended_cost = 7")
+    places = [("x", None), (None, "x"), ("", "x"), ("x", None)]
+    rows = None
+    for start, end in places:
+        row = lines.withColumns({"product_from_location": F.lit(start).cast("string"), "product_to_location": F.lit(end).cast("string")})
+        rows = row if rows is None else rows.unionByName(row)
+    summary = O.billing_summary(rows, dt.date.fromisoformat(AS_OF))
+    got = {(r.product_from_location, r.product_to_location): r.unblended_cost for r in summary.collect()}
+    assert got == {("x", None): 14, (None, "x"): 7, ("", "x"): 7}
+    before = spark.conf.get("spark.sql.debug.maxToStringFields")
+    spark.conf.set("spark.sql.debug.maxToStringFields", "1000")
+    try:
+        plan = summary._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.debug.maxToStringFields", before)
+    sums = [step for step in plan.splitlines() if "Aggregate" in step and "sum(" in step]
+    assert sums and not any("item_description" in step for step in sums)
+
+
 def test_resources_are_counted_over_any_span(spark, scratch_dir):
     path = os.path.join(scratch_dir, f"resources-{uuid.uuid4().hex}")
 
